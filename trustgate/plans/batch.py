@@ -40,6 +40,14 @@ class DropBatch:
         return cls(tables.orders_raw, tables.payments_raw,
                    tables.recon_exceptions if with_waivers else None, **kw)
 
+    def with_staging(self, orders: DataFrame, payments: DataFrame,
+                     drop_status: DataFrame) -> "DropBatch":
+        """A copy of this batch that continues from already staged tables."""
+        other = DropBatch(self.orders_raw, self.payments_raw, self.waiver_table, self.as_of,
+                          self.tolerance)
+        other.__dict__.update(orders=orders, payments=payments, drop_status=drop_status)
+        return other
+
     # -- drops and their fatal defects -------------------------------------
     @cached_property
     def drops(self) -> DataFrame:

@@ -100,18 +100,6 @@ def stage_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch(spark, tables_dir).stage_payments
 
 
-def staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per drop: staged row counts, or the fatal reason that blocks staging."""
-    b = batch(spark, tables_dir)
-    o = b.orders.groupBy("data_dir").agg(F.count(F.lit(1)).alias("staged_orders"))
-    p = b.payments.groupBy("data_dir").agg(F.count(F.lit(1)).alias("staged_payments"))
-    zero = F.lit(0).cast("bigint")
-    return (b.drop_status.join(o, "data_dir", "left").join(p, "data_dir", "left")
-            .select("data_dir", F.coalesce("staged_orders", zero).alias("staged_orders"),
-                    F.coalesce("staged_payments", zero).alias("staged_payments"),
-                    F.col("reason").isNull().alias("ok"), "reason"))
-
-
 # -- checks ----------------------------------------------------------------------
 
 def uniqueness_check(spark: SparkSession, tables_dir: str) -> DataFrame:

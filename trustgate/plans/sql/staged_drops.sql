@@ -130,3 +130,22 @@ tallies AS (
     (SELECT count(*) FROM summary s WHERE s.data_dir = d.data_dir AND NOT s.passed) AS failing,
     (SELECT count(*) FROM checks c WHERE c.data_dir = d.data_dir AND NOT c.passed) = 0 AS tests_ok
   FROM ok_drops d)
+,
+runs AS (
+  SELECT r.run_id,
+    coalesce(s.data_dir, f.data_dir) AS data_dir, coalesce(s.git_sha, f.git_sha) AS git_sha,
+    s.event_ts AS started_ts, f.event_ts AS finished_ts, coalesce(f.status, 'RUNNING') AS status,
+    f.tests_ok, f.recon_ok, f.mismatch_count, f.failing_metric_count, f.suppressed_mismatch_count,
+    f.error_message
+  FROM (SELECT DISTINCT run_id FROM run_ledger) r
+  LEFT JOIN (SELECT run_id, arg_min(data_dir, event_ts) AS data_dir, arg_min(git_sha, event_ts) AS git_sha,
+                    min(event_ts) AS event_ts
+             FROM run_ledger WHERE event = 'start' GROUP BY run_id) s USING (run_id)
+  LEFT JOIN (SELECT * EXCLUDE (rn) FROM (
+               SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_ts DESC) AS rn
+               FROM run_ledger WHERE event = 'finish') WHERE rn = 1) f USING (run_id)),
+committed AS (SELECT DISTINCT run_id FROM run_ledger WHERE event = 'finish' AND status IN ('SUCCESS', 'FAIL')),
+mismatch_view AS (
+  SELECT run_id, mismatch_type, key, details, run_ts, coalesce(suppressed, false) AS suppressed,
+         exception_ticket_id, exception_expires_at
+  FROM mismatch_history WHERE run_id IN (SELECT run_id FROM committed))

@@ -49,15 +49,13 @@ def work_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``. Only when the session names
     none (a local run) is a fresh local folder created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get(
+        "spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="trustgate-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
