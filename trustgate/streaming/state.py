@@ -1,0 +1,71 @@
+"""Versioned keyed state maintained from a stream with ``foreachBatch``.
+
+Each micro-batch merges its rows into the previous version and writes a new
+full version named after the batch id; a commit marker written last makes
+the version visible. A batch replayed after a failure finds its marker and
+does nothing, or, if it stopped before the marker, rewrites the same version:
+either way every input line is counted exactly once.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from trustgate.operators.staging import latest_per_key
+
+
+def _fs_list(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(path)]
+
+
+class KeyedState:
+    """The best row per key under ``order``, kept as committed versions below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
+                 order: Callable[[], list[Column]],
+                 derive: Callable[[DataFrame], DataFrame] | None = None):
+        self.spark = spark
+        self.root = root
+        self.keys = list(keys)
+        self.order = order
+        self.derive = derive
+
+    def committed(self) -> list[int]:
+        names = _fs_list(self.spark, os.path.join(self.root, "_commits"))
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+
+    def _version(self, kind: str, batch_id: int) -> str:
+        return os.path.join(self.root, kind, f"batch={batch_id}")
+
+    def latest(self, kind: str = "state") -> DataFrame | None:
+        done = self.committed()
+        if not done:
+            return None
+        return self.spark.read.parquet(self._version(kind, done[-1]))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch; safe to call again with the same batch id."""
+        done = self.committed()
+        if batch_id in done:
+            return
+        earlier = [b for b in done if b < batch_id]
+        merged = rows
+        if earlier:
+            prev = self.spark.read.parquet(self._version("state", earlier[-1]))
+            merged = prev.unionByName(rows.select(*prev.columns))
+        best = latest_per_key(merged, self.keys, self.order())
+        best.write.mode("overwrite").parquet(self._version("state", batch_id))
+        if self.derive is not None:
+            state = self.spark.read.parquet(self._version("state", batch_id))
+            self.derive(state).write.mode("overwrite").parquet(self._version("view", batch_id))
+        marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+        marker.write.mode("overwrite").parquet(
+            os.path.join(self.root, "_commits", f"batch={batch_id}"))
