@@ -41,6 +41,9 @@ CHECKS, METRICS, MISMATCHES = ("quality/test_results", "quality/recon_summary",
                                "quality/recon_row_mismatches")
 WAIVERS = "quality/recon_exceptions"
 
+EVIDENCE_SCHEMAS = {CHECKS: SCHEMAS["check_history"], METRICS: SCHEMAS["metric_history"],
+                    MISMATCHES: SCHEMAS["mismatch_history"]}
+
 GATE_COLUMNS = ["data_dir", "status", "tests_ok", "recon_ok", "mismatch_count",
                 "suppressed_mismatch_count", "failing_metric_count", "error_reason"]
 
@@ -87,12 +90,18 @@ def _read(spark: SparkSession, warehouse: str, table: str, schema=None) -> DataF
     return reader.parquet(_path(warehouse, table))
 
 
-def _overwrite_drops(df: DataFrame, warehouse: str, table: str, sort: list[str] | None = None):
-    """Replace the snapshot partitions of the drops present in ``df``."""
+def _overwrite_drops(df: DataFrame, warehouse: str, table: str,
+                     sort: list[str] | None = None) -> DataFrame:
+    """Replace the snapshot partitions of the drops present in ``df``; return the table.
+
+    The table is read back with the written schema, so a run that wrote no
+    rows still reads an empty table with the right columns.
+    """
     if sort:
         df = df.repartition("data_dir").sortWithinPartitions("data_dir", *sort)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("data_dir").parquet(_path(warehouse, table)))
+    return df.sparkSession.read.schema(df.schema).parquet(_path(warehouse, table))
 
 
 def _append_evidence(df: DataFrame, warehouse: str, table: str):
@@ -161,12 +170,10 @@ class GateJob:
         _overwrite_drops(raw_p, wh, RAW_PAYMENTS)
         staged_o = b.orders.join(ok, "data_dir", "left_semi")
         staged_p = b.payments.join(ok, "data_dir", "left_semi")
-        _overwrite_drops(staged_o, wh, ORDERS_CLEAN)
-        _overwrite_drops(staged_p, wh, PAYMENTS_CLEAN)
-
         # Continue from the written snapshots of this job's drops.
-        orders = _read(self.spark, wh, ORDERS_CLEAN).join(ok, "data_dir", "left_semi")
-        payments = _read(self.spark, wh, PAYMENTS_CLEAN).join(ok, "data_dir", "left_semi")
+        orders = _overwrite_drops(staged_o, wh, ORDERS_CLEAN).join(ok, "data_dir", "left_semi")
+        payments = _overwrite_drops(staged_p, wh, PAYMENTS_CLEAN).join(ok, "data_dir",
+                                                                       "left_semi")
         staged = b.with_staging(orders, payments, status)
 
         stamp = self.runs.withColumn("run_ts", _ts(self.run_ts))
@@ -205,7 +212,7 @@ class GateJob:
         return self._materialise(done.unionByName(errors, allowMissingColumns=True), "outcome")
 
     def _evidence(self, table: str) -> DataFrame:
-        return _read(self.spark, self.warehouse, table).join(
+        return _read(self.spark, self.warehouse, table, EVIDENCE_SCHEMAS[table]).join(
             self.runs.select("run_id"), "run_id", "left_semi")
 
     def result(self) -> DataFrame:
@@ -266,12 +273,10 @@ def staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = DropBatch.from_tables(t)
     status = b.drop_status.checkpoint()
     ok = status.where(F.col("reason").isNull()).select("data_dir")
-    _overwrite_drops(b.stage_orders.join(ok, "data_dir", "left_semi"), wh, ORDERS_CLEAN)
-    _overwrite_drops(b.stage_payments.join(ok, "data_dir", "left_semi"), wh, PAYMENTS_CLEAN)
-    o = _read(spark, wh, ORDERS_CLEAN).groupBy("data_dir").agg(
-        F.count(F.lit(1)).alias("staged_orders"))
-    p = _read(spark, wh, PAYMENTS_CLEAN).groupBy("data_dir").agg(
-        F.count(F.lit(1)).alias("staged_payments"))
+    o = (_overwrite_drops(b.stage_orders.join(ok, "data_dir", "left_semi"), wh, ORDERS_CLEAN)
+         .groupBy("data_dir").agg(F.count(F.lit(1)).alias("staged_orders")))
+    p = (_overwrite_drops(b.stage_payments.join(ok, "data_dir", "left_semi"), wh, PAYMENTS_CLEAN)
+         .groupBy("data_dir").agg(F.count(F.lit(1)).alias("staged_payments")))
     zero = F.lit(0).cast("bigint")
     return (status.join(o, "data_dir", "left").join(p, "data_dir", "left")
             .select("data_dir", F.coalesce("staged_orders", zero).alias("staged_orders"),
@@ -283,8 +288,8 @@ def revenue_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the daily revenue mart of processable drops, ordered by day; return it."""
     wh = new_work_dir(spark, "mart")
     b = DropBatch.from_tables(Tables(spark, tables_dir))
-    _overwrite_drops(b.revenue_mart, wh, MART, sort=["day"])
-    return _read(spark, wh, MART).select("data_dir", "day", "paid_amount", "paid_count")
+    mart = _overwrite_drops(b.revenue_mart, wh, MART, sort=["day"])
+    return mart.select("data_dir", "day", "paid_amount", "paid_count")
 
 
 def committed_runs(spark: SparkSession, warehouse: str) -> DataFrame:
