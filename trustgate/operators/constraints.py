@@ -53,31 +53,37 @@ def all_drops(orders_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
 
 def fatal_defect_counts(orders_raw: DataFrame, payments_raw: DataFrame,
                         kept_orders: DataFrame) -> DataFrame:
-    """Per drop, the number of lines with each fatal defect (0 when none)."""
+    """Per drop, the number of lines with each fatal defect (0 when none).
+
+    Payment defects come from one two-level aggregate: per (drop, payment_id)
+    first, which also counts repeated ids, then per drop. Blank ids form one
+    group per drop, but partial aggregation reduces it to a row per task.
+    The drop list is the union of the two raw tables' per-drop aggregates.
+    """
     ts_orders = (orders_raw.groupBy("data_dir")
                  .agg(F.count_if(R.is_bad_instant("order_ts")).alias("ts_orders")))
     kept = (kept_orders.groupBy("data_dir").agg(
         F.count_if(F.greatest(*[F.col(c).isNull() for c in ORDER_NOT_NULL]))
          .alias("order_not_null"),
         F.count_if(R.is_malformed_amount("amount")).alias("order_amount")))
-    pay_all = payments_raw.withColumn("_kept", ~R.is_blank("payment_id"))
-    pay = (pay_all.groupBy("data_dir").agg(
-        F.count_if(R.is_bad_instant("paid_ts")).alias("ts_payments"),
-        F.count_if(F.col("_kept") & F.greatest(*[F.col(c).isNull() for c in PAYMENT_NOT_NULL]))
-         .alias("payment_not_null"),
-        F.count_if(F.col("_kept") & R.is_malformed_amount("amount")).alias("payment_amount")))
-    dup_keys = (drop_blank_keys(payments_raw, "payment_id")
-                .groupBy("data_dir", "payment_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1)
-                .groupBy("data_dir").agg(F.sum("_n").alias("payment_key")))
-    counts = (all_drops(orders_raw, payments_raw)
-              .join(ts_orders, "data_dir", "left").join(pay, "data_dir", "left")
-              .join(kept, "data_dir", "left").join(dup_keys, "data_dir", "left"))
+    keyed = ~R.is_blank("payment_id")
+    per_id = (payments_raw.groupBy("data_dir", "payment_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(R.is_bad_instant("paid_ts")).alias("_ts"),
+        F.count_if(F.greatest(*[F.col(c).isNull() for c in PAYMENT_NOT_NULL])).alias("_nn"),
+        F.count_if(R.is_malformed_amount("amount")).alias("_amt")))
+    pay = per_id.groupBy("data_dir").agg(
+        F.sum("_ts").alias("ts_payments"),
+        F.sum(F.when(keyed & (F.col("_lines") > 1), F.col("_lines"))).alias("payment_key"),
+        F.sum(F.when(keyed, F.col("_nn"))).alias("payment_not_null"),
+        F.sum(F.when(keyed, F.col("_amt"))).alias("payment_amount"))
+    counts = (ts_orders.join(pay, "data_dir", "full")
+              .join(kept, "data_dir", "left"))
     zero = F.lit(0).cast("bigint")
     return counts.select(
         "data_dir",
         (F.coalesce("ts_orders", zero) + F.coalesce("ts_payments", zero)).alias("timestamp"),
-        *[F.coalesce(c, zero).alias(c) for c in FATAL_REASONS[1:]])
+        *[F.coalesce(c, zero).cast("bigint").alias(c) for c in FATAL_REASONS[1:]])
 
 
 def drop_status(orders_raw: DataFrame, payments_raw: DataFrame,

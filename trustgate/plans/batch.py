@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from decimal import Decimal
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,13 @@ class DropBatch:
         other.__dict__.update(orders=orders, payments=payments, drop_status=drop_status)
         return other
 
+    def with_kept_orders(self, kept_orders: DataFrame) -> "DropBatch":
+        """A copy of this batch whose kept order versions are already computed."""
+        other = DropBatch(self.orders_raw, self.payments_raw, self.waiver_table, self.as_of,
+                          self.tolerance)
+        other.__dict__.update(kept_orders=kept_orders)
+        return other
+
     # -- drops and their fatal defects -------------------------------------
     @cached_property
     def drops(self) -> DataFrame:
@@ -55,12 +63,26 @@ class DropBatch:
 
     @cached_property
     def kept_orders(self) -> DataFrame:
-        """Latest raw version of each order per drop (raw text columns)."""
-        return staging.latest_order_versions(self.orders_raw)
+        """Latest raw version of each order per drop (raw text columns).
+
+        Both the constraint check and staging consume it, and Spark does not
+        share the dedup shuffle between two consumers, so it is persisted
+        (memory, then local disk); lost blocks are recomputed from lineage.
+        """
+        return staging.latest_order_versions(self.orders_raw).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def drop_status(self) -> DataFrame:
-        return constraints.drop_status(self.orders_raw, self.payments_raw, self.kept_orders)
+        """One row per drop with its fatal reason; tiny, persisted for its many consumers."""
+        return constraints.drop_status(self.orders_raw, self.payments_raw, self.kept_orders) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Drop the persisted intermediates of this batch."""
+        for name in ("kept_orders", "drop_status"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
 
     @cached_property
     def fatal(self) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +109,13 @@ def _append_evidence(df: DataFrame, warehouse: str, table: str):
     df.write.mode("append").partitionBy("run_id").parquet(_path(warehouse, table))
 
 
+def _together(*writes):
+    """Run independent write jobs concurrently; Spark schedules their tasks together."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
+
+
 class GateJob:
     """One execution of the gate over a batch of drops, writing below ``warehouse``."""
 
@@ -148,6 +156,8 @@ class GateJob:
                                   F.lit(message).alias("error_message"))
             self._finish(outcome)
             raise
+        finally:
+            self.batch.release()
         self._finish(outcome)
         return self.result()
 
@@ -156,32 +166,39 @@ class GateJob:
             .write.mode("append").parquet(_path(self.warehouse, LEDGER))
 
     def _process(self) -> DataFrame:
-        b, wh = self.batch, self.warehouse
+        wh = self.warehouse
+        # The dedup result feeds both the constraint check and staging: write it once.
+        b = self.batch.with_kept_orders(self._materialise(self.batch.kept_orders, "kept_orders"))
         status = self._materialise(b.drop_status, "drop_status")
+        b.release()
         fatal = status.where(F.col("reason").isNotNull())
         ok = status.where(F.col("reason").isNull()).select("data_dir")
 
-        # Raw and staging snapshots of processable drops only.
+        # Raw and staging snapshots of processable drops only, written concurrently.
         raw_o = b.orders_raw.join(ok, "data_dir", "left_semi") \
             .withColumn("order_ts", R.parse_instant("order_ts"))
         raw_p = b.payments_raw.join(ok, "data_dir", "left_semi") \
             .withColumn("paid_ts", R.parse_instant("paid_ts"))
-        _overwrite_drops(raw_o, wh, RAW_ORDERS)
-        _overwrite_drops(raw_p, wh, RAW_PAYMENTS)
         staged_o = b.orders.join(ok, "data_dir", "left_semi")
         staged_p = b.payments.join(ok, "data_dir", "left_semi")
-        # Continue from the written snapshots of this job's drops.
-        orders = _overwrite_drops(staged_o, wh, ORDERS_CLEAN).join(ok, "data_dir", "left_semi")
-        payments = _overwrite_drops(staged_p, wh, PAYMENTS_CLEAN).join(ok, "data_dir",
-                                                                       "left_semi")
-        staged = b.with_staging(orders, payments, status)
+        _, _, orders, payments = _together(
+            lambda: _overwrite_drops(raw_o, wh, RAW_ORDERS),
+            lambda: _overwrite_drops(raw_p, wh, RAW_PAYMENTS),
+            lambda: _overwrite_drops(staged_o, wh, ORDERS_CLEAN),
+            lambda: _overwrite_drops(staged_p, wh, PAYMENTS_CLEAN))
 
+        # Continue from the written snapshots of this job's drops.
+        staged = b.with_staging(orders.join(ok, "data_dir", "left_semi"),
+                                payments.join(ok, "data_dir", "left_semi"), status)
         stamp = self.runs.withColumn("run_ts", _ts(self.run_ts))
-        _append_evidence(staged.check_suite.join(stamp, "data_dir").drop("data_dir"), wh, CHECKS)
-        _append_evidence(staged.summary.join(stamp, "data_dir").drop("data_dir"), wh, METRICS)
-        _append_evidence(staged.waived.drop("amount").join(stamp, "data_dir").drop("data_dir"),
-                         wh, MISMATCHES)
-        _overwrite_drops(staged.revenue_mart, wh, MART, sort=["day"])
+
+        def evidence(df: DataFrame) -> DataFrame:
+            return df.join(stamp, "data_dir").drop("data_dir")
+        _together(
+            lambda: _append_evidence(evidence(staged.check_suite), wh, CHECKS),
+            lambda: _append_evidence(evidence(staged.summary), wh, METRICS),
+            lambda: _append_evidence(evidence(staged.waived.drop("amount")), wh, MISMATCHES),
+            lambda: _overwrite_drops(staged.revenue_mart, wh, MART, sort=["day"]))
         return self._outcome(ok, fatal)
 
     def _outcome(self, ok: DataFrame, fatal: DataFrame) -> DataFrame:
