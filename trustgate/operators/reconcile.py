@@ -174,32 +174,26 @@ def recon_verdict(tally: DataFrame, failing: DataFrame) -> DataFrame:
                     ((F.col("active") == 0) & (F.col("failing") == 0)).alias("recon_ok")))
 
 
-def payments_with_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """PAID payments with the staged status and day of their order (NULL if none).
+def drift_root_cause(summary: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Split each failing daily amount's delta into orphan, not-paid-order and other parts.
 
-    Payments with a blank order_id skip the join, as they can match nothing.
+    PAID payments are summed per (drop, order, day) before meeting the orders,
+    so an order id with many payments joins as a single row per day.
     """
-    pay = paid(payments)
-    order_cols = orders.select("data_dir", "order_id",
-                               F.col("status").alias("order_status"),
-                               F.col("amount").alias("order_amount"),
-                               R.utc_date("order_ts").alias("order_day"))
-    matched = pay.where(~R.is_blank("order_id")).join(order_cols, ["data_dir", "order_id"], "left")
-    blank = (pay.where(R.is_blank("order_id"))
-             .withColumn("order_status", F.lit(None).cast("string"))
-             .withColumn("order_amount", F.lit(None).cast(R.MONEY))
-             .withColumn("order_day", F.lit(None).cast("date")))
-    return matched.unionByName(blank)
-
-
-def drift_root_cause(summary: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Split each failing daily amount's delta into orphan, not-paid-order and other parts."""
     zero = F.lit(0).cast(R.MONEY_SUM)
-    parts = (payments_with_order(payments, orders)
-             .groupBy("data_dir", R.utc_date("paid_ts").alias("day"))
-             .agg(F.sum(F.when(F.col("order_status").isNull(), F.col("amount")))
+    per_order_day = (paid(payments)
+                     .groupBy("data_dir", "order_id", R.utc_date("paid_ts").alias("day"))
+                     .agg(F.sum("amount").alias("_amount")))
+    order_status = orders.select("data_dir", "order_id", F.col("status").alias("order_status"))
+    matched = (per_order_day.where(~R.is_blank("order_id"))
+               .join(order_status, ["data_dir", "order_id"], "left"))
+    blank = (per_order_day.where(R.is_blank("order_id"))
+             .withColumn("order_status", F.lit(None).cast("string")))
+    parts = (matched.unionByName(blank)
+             .groupBy("data_dir", "day")
+             .agg(F.sum(F.when(F.col("order_status").isNull(), F.col("_amount")))
                   .cast(R.MONEY_SUM).alias("orphan_amount"),
-                  F.sum(F.when(F.col("order_status") != F.lit(R.PAID), F.col("amount")))
+                  F.sum(F.when(F.col("order_status") != F.lit(R.PAID), F.col("_amount")))
                   .cast(R.MONEY_SUM).alias("not_paid_order_amount")))
     failing = (summary.where((F.col("metric_name") == AMOUNT_METRIC) & ~F.col("passed"))
                .select("data_dir", F.col("metric_date").alias("day"), "delta"))

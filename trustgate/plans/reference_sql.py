@@ -26,4 +26,7 @@ def reference_sql(name: str) -> str:
     """Complete SQL text of query ``name``: the shared prelude and its SELECT."""
     prelude = "\n".join(line for line in _read(PRELUDE).splitlines()
                         if not line.lstrip().startswith("--"))
-    return f"WITH {prelude}\n{_read(name)}"
+    body = _read(name)
+    if body.lstrip().upper().startswith("WITH "):
+        return f"WITH {prelude},\n{body.lstrip()[5:]}"
+    return f"WITH {prelude}\n{body}"
