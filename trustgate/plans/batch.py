@@ -24,6 +24,13 @@ DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 DEFAULT_TOLERANCE = Decimal("0")
 
 
+def _persisted(df: DataFrame) -> DataFrame:
+    """``df`` persisted in memory and local disk, unless an equal plan already is."""
+    if df.storageLevel == StorageLevel.NONE:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df
+
+
 class DropBatch:
     """Derived datasets of a set of drops given their raw order and payment lines."""
 
@@ -69,14 +76,13 @@ class DropBatch:
         share the dedup shuffle between two consumers, so it is persisted
         (memory, then local disk); lost blocks are recomputed from lineage.
         """
-        return staging.latest_order_versions(self.orders_raw).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return _persisted(staging.latest_order_versions(self.orders_raw))
 
     @cached_property
     def drop_status(self) -> DataFrame:
         """One row per drop with its fatal reason; tiny, persisted for its many consumers."""
-        return constraints.drop_status(self.orders_raw, self.payments_raw, self.kept_orders) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return _persisted(constraints.drop_status(self.orders_raw, self.payments_raw,
+                                                  self.kept_orders))
 
     def release(self) -> None:
         """Drop the persisted intermediates of this batch."""
