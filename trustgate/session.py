@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -59,6 +60,23 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``trustgate`` importable in Python workers (as ``--py-files`` would).
+
+    Needed only by operators that run Python per group; done once per session.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_trustgate_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="trustgate-code-")
+    archive = shutil.make_archive(os.path.join(folder, "trustgate"), "zip",
+                                  root_dir=os.path.dirname(package),
+                                  base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
+    sc._trustgate_shipped = True
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """Return a fresh, unused folder below the work root for one job run."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
