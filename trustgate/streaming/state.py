@@ -1,10 +1,15 @@
-"""Versioned keyed state maintained from a stream with ``foreachBatch``.
+"""Keyed "best row per key" state maintained from a stream with ``foreachBatch``.
 
-Each micro-batch merges its rows into the previous version and writes a new
-full version named after the batch id; a commit marker written last makes
-the version visible. A batch replayed after a failure finds its marker and
-does nothing, or, if it stopped before the marker, rewrites the same version:
-either way every input line is counted exactly once.
+Each micro-batch appends only its own winners (the best row per key within
+the batch) to a log, as ``<root>/log/batch=<id>``; nothing already stored is
+read or rewritten, so a batch costs what the batch holds. The current state
+is the best row per key over the whole log, computed when read (each task
+keeps one candidate per key before the shuffle). ``compact`` folds the log
+into one snapshot to keep reads short.
+
+A batch becomes visible once its commit marker exists. A batch replayed after
+a failure finds its marker and does nothing, or, if it stopped before the
+marker, rewrites the same files: every input line counts exactly once.
 """
 
 from __future__ import annotations
@@ -26,8 +31,12 @@ def _fs_list(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(path)]
 
 
+def _ids(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix))
+
+
 class KeyedState:
-    """The best row per key under ``order``, kept as committed versions below ``root``."""
+    """The best row per key under ``order``, as an append-only log below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
                  order: Callable[[], list[Column]],
@@ -39,33 +48,45 @@ class KeyedState:
         self.derive = derive
 
     def committed(self) -> list[int]:
-        names = _fs_list(self.spark, os.path.join(self.root, "_commits"))
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+        return _ids(_fs_list(self.spark, os.path.join(self.root, "_commits")), "batch=")
 
-    def _version(self, kind: str, batch_id: int) -> str:
-        return os.path.join(self.root, kind, f"batch={batch_id}")
+    def _compactions(self) -> list[int]:
+        return _ids(_fs_list(self.spark, os.path.join(self.root, "_compacted")), "upto=")
 
-    def latest(self, kind: str = "state") -> DataFrame | None:
+    def _path(self, kind: str, n: int, prefix: str = "batch=") -> str:
+        return os.path.join(self.root, kind, f"{prefix}{n}")
+
+    def latest(self) -> DataFrame | None:
+        """Current best row per key, or None before the first committed batch."""
         done = self.committed()
         if not done:
             return None
-        return self.spark.read.parquet(self._version(kind, done[-1]))
+        folded = self._compactions()
+        paths = []
+        if folded:
+            paths.append(self._path("snapshot", folded[-1], "upto="))
+        paths += [self._path("log", b) for b in done if not folded or b > folded[-1]]
+        return latest_per_key(self.spark.read.parquet(*paths), self.keys, self.order())
+
+    def view(self) -> DataFrame | None:
+        """``derive`` applied to the current state."""
+        state = self.latest()
+        return None if state is None or self.derive is None else self.derive(state)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch; safe to call again with the same batch id."""
-        done = self.committed()
-        if batch_id in done:
+        """Append one micro-batch's winners; safe to call again with the same batch id."""
+        if batch_id in self.committed():
             return
-        earlier = [b for b in done if b < batch_id]
-        merged = rows
-        if earlier:
-            prev = self.spark.read.parquet(self._version("state", earlier[-1]))
-            merged = prev.unionByName(rows.select(*prev.columns))
-        best = latest_per_key(merged, self.keys, self.order())
-        best.write.mode("overwrite").parquet(self._version("state", batch_id))
-        if self.derive is not None:
-            state = self.spark.read.parquet(self._version("state", batch_id))
-            self.derive(state).write.mode("overwrite").parquet(self._version("view", batch_id))
+        winners = latest_per_key(rows, self.keys, self.order())
+        winners.write.mode("overwrite").parquet(self._path("log", batch_id))
         marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
-        marker.write.mode("overwrite").parquet(
-            os.path.join(self.root, "_commits", f"batch={batch_id}"))
+        marker.write.mode("overwrite").parquet(self._path("_commits", batch_id))
+
+    def compact(self) -> None:
+        """Fold the log up to the last committed batch into one snapshot."""
+        done = self.committed()
+        if not done or (self._compactions() and self._compactions()[-1] >= done[-1]):
+            return
+        self.latest().write.mode("overwrite").parquet(self._path("snapshot", done[-1], "upto="))
+        marker = self.spark.createDataFrame([(done[-1],)], "upto long")
+        marker.write.mode("overwrite").parquet(self._path("_compacted", done[-1], "upto="))
