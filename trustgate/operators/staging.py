@@ -56,9 +56,24 @@ def latest_order_versions(orders_raw: DataFrame) -> DataFrame:
                        "ingested_at")
 
 
+def per_drop(drops: DataFrame) -> DataFrame:
+    """Mark a table of at most one row per drop for broadcasting.
+
+    Its size is bounded by the number of landing drops, not by the data, and a
+    broadcast keeps a drop holding a large share of the rows from landing in
+    one task of a sort-merge join keyed on data_dir alone.
+    """
+    return F.broadcast(drops.select("data_dir").distinct())
+
+
 def without_drops(df: DataFrame, fatal: DataFrame) -> DataFrame:
     """Rows of drops that are not in ``fatal`` (a one-row-per-drop table)."""
-    return df.join(fatal.select("data_dir"), "data_dir", "left_anti")
+    return df.join(per_drop(fatal), "data_dir", "left_anti")
+
+
+def within_drops(df: DataFrame, drops: DataFrame) -> DataFrame:
+    """Rows of the drops listed in ``drops`` (a one-row-per-drop table)."""
+    return df.join(per_drop(drops), "data_dir", "left_semi")
 
 
 def type_orders(kept: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from trustgate.functions import rules as R
 from trustgate.operators import audit, waivers
+from trustgate.operators.staging import within_drops
 from trustgate.plans.batch import DEFAULT_AS_OF, DEFAULT_TOLERANCE, DropBatch
 from trustgate.session import new_work_dir
 from trustgate.sources.tables import RUN_LEDGER, SCHEMAS, Tables
@@ -175,12 +176,12 @@ class GateJob:
         ok = status.where(F.col("reason").isNull()).select("data_dir")
 
         # Raw and staging snapshots of processable drops only, written concurrently.
-        raw_o = b.orders_raw.join(ok, "data_dir", "left_semi") \
+        raw_o = within_drops(b.orders_raw, ok) \
             .withColumn("order_ts", R.parse_instant("order_ts"))
-        raw_p = b.payments_raw.join(ok, "data_dir", "left_semi") \
+        raw_p = within_drops(b.payments_raw, ok) \
             .withColumn("paid_ts", R.parse_instant("paid_ts"))
-        staged_o = b.orders.join(ok, "data_dir", "left_semi")
-        staged_p = b.payments.join(ok, "data_dir", "left_semi")
+        staged_o = within_drops(b.orders, ok)
+        staged_p = within_drops(b.payments, ok)
         _, _, orders, payments = _together(
             lambda: _overwrite_drops(raw_o, wh, RAW_ORDERS),
             lambda: _overwrite_drops(raw_p, wh, RAW_PAYMENTS),
@@ -188,8 +189,8 @@ class GateJob:
             lambda: _overwrite_drops(staged_p, wh, PAYMENTS_CLEAN))
 
         # Continue from the written snapshots of this job's drops.
-        staged = b.with_staging(orders.join(ok, "data_dir", "left_semi"),
-                                payments.join(ok, "data_dir", "left_semi"), status)
+        staged = b.with_staging(within_drops(orders, ok),
+                                within_drops(payments, ok), status)
         stamp = self.runs.withColumn("run_ts", _ts(self.run_ts))
 
         def evidence(df: DataFrame) -> DataFrame:
@@ -290,9 +291,9 @@ def staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = DropBatch.from_tables(t)
     status = b.drop_status.checkpoint()
     ok = status.where(F.col("reason").isNull()).select("data_dir")
-    o = (_overwrite_drops(b.stage_orders.join(ok, "data_dir", "left_semi"), wh, ORDERS_CLEAN)
+    o = (_overwrite_drops(within_drops(b.stage_orders, ok), wh, ORDERS_CLEAN)
          .groupBy("data_dir").agg(F.count(F.lit(1)).alias("staged_orders")))
-    p = (_overwrite_drops(b.stage_payments.join(ok, "data_dir", "left_semi"), wh, PAYMENTS_CLEAN)
+    p = (_overwrite_drops(within_drops(b.stage_payments, ok), wh, PAYMENTS_CLEAN)
          .groupBy("data_dir").agg(F.count(F.lit(1)).alias("staged_payments")))
     zero = F.lit(0).cast("bigint")
     return (status.join(o, "data_dir", "left").join(p, "data_dir", "left")
