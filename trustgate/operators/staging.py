@@ -32,28 +32,23 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
               .drop("_rank"))
 
 
-# Version order of order lines: latest instant first with a NULL instant on top,
-# then the greatest status, amount, customer_id and ingested_at (NULL lowest),
-# and the timestamp text itself so that equal instants written differently
-# still resolve the same way under any partitioning.
-def order_version_order() -> list[Column]:
-    inst = F.col("_order_instant")
-    return [inst.isNull().desc(), inst.desc_nulls_last(),
-            F.col("status").desc_nulls_last(), F.col("amount").desc_nulls_last(),
-            F.col("customer_id").desc_nulls_last(), F.col("ingested_at").desc_nulls_last(),
-            F.col("order_ts").desc_nulls_last()]
-
-
 def latest_order_versions(orders_raw: DataFrame) -> DataFrame:
     """One raw line per (data_dir, order_id): the latest version by order time.
 
     Columns stay the raw text. An unreadable ``order_ts`` ranks like NULL.
+    The version order is a struct compared field by field, where NULL ranks
+    lowest: a NULL instant first (its flag is true), then the latest instant,
+    the greatest status, amount, customer_id, ingested_at and timestamp text.
+    The maximum is a partial aggregate, so each task forwards one candidate
+    per key however often the key repeats.
     """
-    lines = (drop_blank_keys(orders_raw, "order_id")
-             .withColumn("_order_instant", R.parse_instant("order_ts")))
-    kept = latest_per_key(lines, ["data_dir", "order_id"], order_version_order())
-    return kept.select("data_dir", "order_id", "customer_id", "order_ts", "status", "amount",
-                       "ingested_at")
+    inst = R.parse_instant("order_ts")
+    rank = F.struct(inst.isNull().alias("_null_instant"), inst.alias("_instant"), "status",
+                    "amount", "customer_id", "ingested_at", "order_ts")
+    kept = (drop_blank_keys(orders_raw, "order_id")
+            .groupBy("data_dir", "order_id").agg(F.max(rank).alias("_v")))
+    return kept.select("data_dir", "order_id", "_v.customer_id", "_v.order_ts", "_v.status",
+                       "_v.amount", "_v.ingested_at")
 
 
 def per_drop(drops: DataFrame) -> DataFrame:
