@@ -5,7 +5,8 @@ the batch) to a log, as ``<root>/log/batch=<id>``; nothing already stored is
 read or rewritten, so a batch costs what the batch holds. The current state
 is the best row per key over the whole log, computed when read (each task
 keeps one candidate per key before the shuffle). ``compact`` folds the log
-into one snapshot to keep reads short.
+into one snapshot to keep reads short; it runs by itself every
+``compact_every`` committed batches.
 
 A batch becomes visible once its commit marker exists. A batch replayed after
 a failure finds its marker and does nothing, or, if it stopped before the
@@ -40,12 +41,14 @@ class KeyedState:
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
                  order: Callable[[], list[Column]],
-                 derive: Callable[[DataFrame], DataFrame] | None = None):
+                 derive: Callable[[DataFrame], DataFrame] | None = None,
+                 compact_every: int = 64):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
         self.order = order
         self.derive = derive
+        self.compact_every = compact_every
 
     def committed(self) -> list[int]:
         return _ids(_fs_list(self.spark, os.path.join(self.root, "_commits")), "batch=")
@@ -81,6 +84,10 @@ class KeyedState:
         winners.write.mode("overwrite").parquet(self._path("log", batch_id))
         marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         marker.write.mode("overwrite").parquet(self._path("_commits", batch_id))
+        folded = self._compactions()
+        pending = [b for b in self.committed() if not folded or b > folded[-1]]
+        if len(pending) >= self.compact_every:
+            self.compact()
 
     def compact(self) -> None:
         """Fold the log up to the last committed batch into one snapshot."""
