@@ -86,7 +86,8 @@ class DropBatch:
 
     def release(self) -> None:
         """Drop the persisted intermediates of this batch."""
-        for name in ("kept_orders", "drop_status"):
+        for name in ("kept_orders", "drop_status", "orders", "payments", "check_suite",
+                     "mismatch_tally", "failing_tally"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
@@ -101,13 +102,19 @@ class DropBatch:
     # -- staging -------------------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
-        """Staged orders of processable drops, plus the raw amount text."""
-        return staging.type_orders(staging.without_drops(self.kept_orders, self.fatal))
+        """Staged orders of processable drops, plus the raw amount text.
+
+        Staging feeds checks, orphans, totals and reports; it is persisted so
+        that each of them reads it instead of deriving it again.
+        """
+        return _persisted(staging.type_orders(staging.without_drops(self.kept_orders,
+                                                                    self.fatal)))
 
     @cached_property
     def payments(self) -> DataFrame:
-        """Staged payments of processable drops, plus the raw amount text."""
-        return staging.type_payments(staging.without_drops(self.payments_raw, self.fatal))
+        """Staged payments of processable drops, plus the raw amount text (persisted)."""
+        return _persisted(staging.type_payments(staging.without_drops(self.payments_raw,
+                                                                      self.fatal)))
 
     @property
     def stage_orders(self) -> DataFrame:
@@ -120,7 +127,8 @@ class DropBatch:
     # -- checks --------------------------------------------------------------
     @cached_property
     def check_suite(self) -> DataFrame:
-        return checks.quality_check_suite(self.orders, self.payments, self.ok_drops)
+        """Four check rows per drop; small, persisted for the verdicts that reuse it."""
+        return _persisted(checks.quality_check_suite(self.orders, self.payments, self.ok_drops))
 
     # -- reconciliation ------------------------------------------------------
     @cached_property
@@ -155,11 +163,13 @@ class DropBatch:
 
     @cached_property
     def mismatch_tally(self) -> DataFrame:
-        return reconcile.mismatch_tally(self.waived, self.ok_drops)
+        """One row per drop; persisted, as verdicts read it more than once."""
+        return _persisted(reconcile.mismatch_tally(self.waived, self.ok_drops))
 
     @cached_property
     def failing_tally(self) -> DataFrame:
-        return reconcile.failing_metric_tally(self.summary, self.ok_drops)
+        """One row per drop; persisted, as verdicts read it more than once."""
+        return _persisted(reconcile.failing_metric_tally(self.summary, self.ok_drops))
 
     @cached_property
     def recon_verdict(self) -> DataFrame:

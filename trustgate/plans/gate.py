@@ -200,6 +200,7 @@ class GateJob:
             lambda: _append_evidence(evidence(staged.summary), wh, METRICS),
             lambda: _append_evidence(evidence(staged.waived.drop("amount")), wh, MISMATCHES),
             lambda: _overwrite_drops(staged.revenue_mart, wh, MART, sort=["day"]))
+        staged.release()
         return self._outcome(ok, fatal)
 
     def _outcome(self, ok: DataFrame, fatal: DataFrame) -> DataFrame:
