@@ -51,34 +51,46 @@ def all_drops(orders_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
     return orders_raw.select("data_dir").union(payments_raw.select("data_dir")).distinct()
 
 
-def fatal_defect_counts(orders_raw: DataFrame, payments_raw: DataFrame,
-                        kept_orders: DataFrame) -> DataFrame:
-    """Per drop, the number of lines with each fatal defect (0 when none).
+def order_line_defects(orders_raw: DataFrame) -> DataFrame:
+    """Per drop: order lines with an unreadable timestamp (blank keys included)."""
+    return (orders_raw.groupBy("data_dir")
+            .agg(F.count_if(R.is_bad_instant("order_ts")).alias("ts_orders")))
 
-    Payment defects come from one two-level aggregate: per (drop, payment_id)
-    first, which also counts repeated ids, then per drop. Blank ids form one
-    group per drop, but partial aggregation reduces it to a row per task.
-    The drop list is the union of the two raw tables' per-drop aggregates.
-    """
-    ts_orders = (orders_raw.groupBy("data_dir")
-                 .agg(F.count_if(R.is_bad_instant("order_ts")).alias("ts_orders")))
-    kept = (kept_orders.groupBy("data_dir").agg(
+
+def kept_order_defects(kept_orders: DataFrame) -> DataFrame:
+    """Per drop: kept order versions with a NULL required column or a malformed amount."""
+    return kept_orders.groupBy("data_dir").agg(
         F.count_if(F.greatest(*[F.col(c).isNull() for c in ORDER_NOT_NULL]))
          .alias("order_not_null"),
-        F.count_if(R.is_malformed_amount("amount")).alias("order_amount")))
+        F.count_if(R.is_malformed_amount("amount")).alias("order_amount"))
+
+
+def payment_defects(payments_raw: DataFrame) -> DataFrame:
+    """Per drop: every payment defect from one two-level aggregate.
+
+    The first level groups by (drop, payment_id), which also counts repeated
+    ids; blank ids form one group per drop, but partial aggregation reduces it
+    to a row per task. The second level sums per drop.
+    """
     keyed = ~R.is_blank("payment_id")
     per_id = (payments_raw.groupBy("data_dir", "payment_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(R.is_bad_instant("paid_ts")).alias("_ts"),
         F.count_if(F.greatest(*[F.col(c).isNull() for c in PAYMENT_NOT_NULL])).alias("_nn"),
         F.count_if(R.is_malformed_amount("amount")).alias("_amt")))
-    pay = per_id.groupBy("data_dir").agg(
+    return per_id.groupBy("data_dir").agg(
         F.sum("_ts").alias("ts_payments"),
         F.sum(F.when(keyed & (F.col("_lines") > 1), F.col("_lines"))).alias("payment_key"),
         F.sum(F.when(keyed, F.col("_nn"))).alias("payment_not_null"),
         F.sum(F.when(keyed, F.col("_amt"))).alias("payment_amount"))
-    counts = (ts_orders.join(pay, "data_dir", "full")
-              .join(kept, "data_dir", "left"))
+
+
+def combine_defects(order_lines: DataFrame, payments: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per drop, the number of lines with each fatal defect (0 when none).
+
+    The drop list is the union of the two raw tables' per-drop aggregates.
+    """
+    counts = order_lines.join(payments, "data_dir", "full").join(kept, "data_dir", "left")
     zero = F.lit(0).cast("bigint")
     return counts.select(
         "data_dir",
@@ -86,13 +98,24 @@ def fatal_defect_counts(orders_raw: DataFrame, payments_raw: DataFrame,
         *[F.coalesce(c, zero).cast("bigint").alias(c) for c in FATAL_REASONS[1:]])
 
 
-def drop_status(orders_raw: DataFrame, payments_raw: DataFrame,
-                kept_orders: DataFrame) -> DataFrame:
+def fatal_defect_counts(orders_raw: DataFrame, payments_raw: DataFrame,
+                        kept_orders: DataFrame) -> DataFrame:
+    """Per drop, the number of lines with each fatal defect (0 when none)."""
+    return combine_defects(order_line_defects(orders_raw), payment_defects(payments_raw),
+                           kept_order_defects(kept_orders))
+
+
+def first_reason(counts: DataFrame) -> DataFrame:
     """One row per drop: the first fatal ``reason`` and its ``bad_lines``, or NULLs."""
-    counts = fatal_defect_counts(orders_raw, payments_raw, kept_orders)
     reason = F.lit(None).cast("string")
     lines = F.lit(None).cast("bigint")
     for name in reversed(FATAL_REASONS):
         reason = F.when(F.col(name) > 0, F.lit(name)).otherwise(reason)
         lines = F.when(F.col(name) > 0, F.col(name)).otherwise(lines)
     return counts.select("data_dir", reason.alias("reason"), lines.alias("bad_lines"))
+
+
+def drop_status(orders_raw: DataFrame, payments_raw: DataFrame,
+                kept_orders: DataFrame) -> DataFrame:
+    """One row per drop: the first fatal ``reason`` and its ``bad_lines``, or NULLs."""
+    return first_reason(fatal_defect_counts(orders_raw, payments_raw, kept_orders))

@@ -56,11 +56,14 @@ class DropBatch:
         other.__dict__.update(orders=orders, payments=payments, drop_status=drop_status)
         return other
 
-    def with_kept_orders(self, kept_orders: DataFrame) -> "DropBatch":
-        """A copy of this batch whose kept order versions are already computed."""
+    def with_kept_orders(self, kept_orders: DataFrame,
+                         drop_status: DataFrame | None = None) -> "DropBatch":
+        """A copy of this batch whose kept versions (and drop status) are already computed."""
         other = DropBatch(self.orders_raw, self.payments_raw, self.waiver_table, self.as_of,
                           self.tolerance)
         other.__dict__.update(kept_orders=kept_orders)
+        if drop_status is not None:
+            other.__dict__.update(drop_status=drop_status)
         return other
 
     # -- drops and their fatal defects -------------------------------------

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgate.functions import rules as R
-from trustgate.operators import audit, waivers
+from trustgate.operators import audit, constraints, waivers
 from trustgate.operators.staging import within_drops
 from trustgate.plans.batch import DEFAULT_AS_OF, DEFAULT_TOLERANCE, DropBatch
 from trustgate.session import new_work_dir
@@ -168,10 +168,18 @@ class GateJob:
 
     def _process(self) -> DataFrame:
         wh = self.warehouse
-        # The dedup result feeds both the constraint check and staging: write it once.
-        b = self.batch.with_kept_orders(self._materialise(self.batch.kept_orders, "kept_orders"))
-        status = self._materialise(b.drop_status, "drop_status")
-        b.release()
+        # The dedup result feeds both the constraint check and staging: write it once,
+        # while the defect counts that do not depend on it run alongside.
+        src = self.batch
+        kept, order_lines, pay_defects = _together(
+            lambda: self._materialise(src.kept_orders, "kept_orders"),
+            lambda: self._materialise(constraints.order_line_defects(src.orders_raw),
+                                      "order_line_defects"),
+            lambda: self._materialise(constraints.payment_defects(src.payments_raw),
+                                      "payment_defects"))
+        status = self._materialise(constraints.first_reason(constraints.combine_defects(
+            order_lines, pay_defects, constraints.kept_order_defects(kept))), "drop_status")
+        b = src.with_kept_orders(kept, status)
         fatal = status.where(F.col("reason").isNotNull())
         ok = status.where(F.col("reason").isNull()).select("data_dir")
 
@@ -187,6 +195,7 @@ class GateJob:
             lambda: _overwrite_drops(raw_p, wh, RAW_PAYMENTS),
             lambda: _overwrite_drops(staged_o, wh, ORDERS_CLEAN),
             lambda: _overwrite_drops(staged_p, wh, PAYMENTS_CLEAN))
+        b.release()
 
         # Continue from the written snapshots of this job's drops.
         staged = b.with_staging(within_drops(orders, ok),
