@@ -33,6 +33,7 @@ from trustgate.operators import audit, constraints, waivers
 from trustgate.operators.staging import within_drops
 from trustgate.plans.batch import DEFAULT_AS_OF, DEFAULT_TOLERANCE, DropBatch
 from trustgate.session import new_work_dir
+from trustgate.sources import landing
 from trustgate.sources.tables import RUN_LEDGER, SCHEMAS, Tables
 
 LEDGER = "audit/run_ledger"
@@ -123,7 +124,11 @@ class GateJob:
     def __init__(self, spark: SparkSession, warehouse: str, orders_raw: DataFrame,
                  payments_raw: DataFrame, waiver_table: DataFrame,
                  as_of: dt.datetime = DEFAULT_AS_OF, tolerance: Decimal = DEFAULT_TOLERANCE,
-                 git_sha: str | None = None):
+                 git_sha: str | None = None, unreadable: DataFrame | None = None):
+        """``unreadable`` lists drops already known to be unprocessable
+        (data_dir, reason, bad_lines), such as files missing a required column;
+        their reason takes precedence over the defects found in the lines."""
+        self.unreadable = unreadable
         self.spark = spark
         self.warehouse = warehouse
         self.job_id = uuid.uuid4().hex
@@ -177,8 +182,16 @@ class GateJob:
                                       "order_line_defects"),
             lambda: self._materialise(constraints.payment_defects(src.payments_raw),
                                       "payment_defects"))
-        status = self._materialise(constraints.first_reason(constraints.combine_defects(
-            order_lines, pay_defects, constraints.kept_order_defects(kept))), "drop_status")
+        found = constraints.first_reason(constraints.combine_defects(
+            order_lines, pay_defects, constraints.kept_order_defects(kept)))
+        if self.unreadable is not None:
+            known = self.unreadable.select(
+                "data_dir", F.col("reason").alias("_r"), F.col("bad_lines").alias("_n"))
+            found = (found.join(known, "data_dir", "full")
+                     .select("data_dir", F.coalesce("_r", "reason").alias("reason"),
+                             F.when(F.col("_r").isNotNull(), F.col("_n"))
+                              .otherwise(F.col("bad_lines")).alias("bad_lines")))
+        status = self._materialise(found, "drop_status")
         b = src.with_kept_orders(kept, status)
         fatal = status.where(F.col("reason").isNotNull())
         ok = status.where(F.col("reason").isNull()).select("data_dir")
@@ -261,6 +274,20 @@ def run_gate(spark: SparkSession, warehouse: str, tables: Tables,
     return job
 
 
+def run_gate_from_landing(spark: SparkSession, warehouse: str, landing_root: str,
+                          waiver_table: DataFrame, empty_field_is_null: bool = False,
+                          **kw) -> GateJob:
+    """Run the gate on CSV drops below ``landing_root`` (``orders/``, ``payments/``).
+
+    Columns are bound by header name; a drop whose file with data lines lacks
+    a required column ends as ERROR ('missing_column') without staging.
+    """
+    orders, payments, missing = landing.landed_tables(spark, landing_root, empty_field_is_null)
+    job = GateJob(spark, warehouse, orders, payments, waiver_table, unreadable=missing, **kw)
+    job.run()
+    return job
+
+
 def publish_waivers(spark: SparkSession, warehouse: str, current: DataFrame,
                     requests: DataFrame) -> DataFrame:
     """Merge requests into the waiver table and write it as a new version.

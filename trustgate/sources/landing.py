@@ -74,7 +74,8 @@ def headers(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
 
 def read_by_header(spark: SparkSession, root: str, files: Sequence[str],
                    columns: Sequence[str], empty_field_is_null: bool = False) -> DataFrame:
-    """Rows of ``files`` with ``columns`` picked by header name, plus ``data_dir``.
+    """Rows of ``files`` with ``columns`` picked by header name, plus ``data_dir``
+    and ``ingested_at`` (the file's modification time, when it landed).
 
     An unquoted empty field reads as '' by default; with ``empty_field_is_null``
     it reads as NULL while a quoted empty field ``""`` stays '', which keeps
@@ -100,11 +101,13 @@ def read_by_header(spark: SparkSession, root: str, files: Sequence[str],
                 return F.lit(None).cast("string")
             value = F.col(f"`{named[c]}`")
             return value if empty_field_is_null else F.coalesce(value, F.lit(""))
-        df = df.select("data_dir", *[pick(c).alias(c) for c in columns])
+        df = df.select("data_dir", *[pick(c).alias(c) for c in columns],
+                       F.col("_metadata.file_modification_time").alias("ingested_at"))
         out = df if out is None else out.unionByName(df)
     if out is None:
         fields = [T.StructField("data_dir", T.StringType())] + [
-            T.StructField(c, T.StringType()) for c in columns]
+            T.StructField(c, T.StringType()) for c in columns] + [
+            T.StructField("ingested_at", T.TimestampType())]
         return spark.createDataFrame([], T.StructType(fields))
     return out
 
@@ -185,3 +188,20 @@ def write_raw_layer(df: DataFrame, table: str, folder: str) -> None:
     typed = df.withColumn(f"{ts}_text", F.col(ts)).withColumn(ts, R.parse_instant(ts))
     (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("data_dir").parquet(folder))
+
+
+def landed_tables(spark: SparkSession, root: str, empty_field_is_null: bool = False
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(orders_raw, payments_raw, drops missing a required column) of a landing folder.
+
+    The first two have the raw tables' columns; drops listed in the third
+    cannot be processed and end as ERROR without staging.
+    """
+    orders = land(spark, root, "orders", empty_field_is_null).select(
+        *ORDER_COLUMNS, "data_dir", "ingested_at")
+    payments = land(spark, root, "payments", empty_field_is_null).select(
+        *PAYMENT_COLUMNS, "data_dir", "ingested_at")
+    missing = missing_columns(spark, root).where(~F.col("ok")).select(
+        "data_dir", F.lit("missing_column").alias("reason"),
+        F.size(F.split("missing_columns", ",")).cast("bigint").alias("bad_lines"))
+    return orders, payments, missing
