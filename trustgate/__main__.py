@@ -1,6 +1,7 @@
 """Command line: run the trust gate over a folder of input tables.
 
     python -m trustgate gate --tables DIR [--warehouse DIR] [--as-of ISO] [--tolerance X]
+    python -m trustgate gate --landing DIR --tables DIR ...   (CSV drops; waivers from DIR)
     python -m trustgate report NAME --tables DIR [--limit N]
 
 ``gate`` prints one verdict line per drop and exits 0 when every drop
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     g = sub.add_parser("gate", help="run the gate once per landing drop")
     g.add_argument("--tables", required=True)
+    g.add_argument("--landing", help="CSV landing folder with orders/ and payments/")
     g.add_argument("--warehouse")
     g.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat())
     g.add_argument("--tolerance", default="0")
@@ -53,9 +55,14 @@ def main(argv: list[str] | None = None) -> int:
         _report(args.name)(spark, args.tables).show(args.limit, truncate=False)
         return 0
     warehouse = args.warehouse or new_work_dir(spark, "gate")
-    job = gate.run_gate(spark, warehouse, Tables(spark, args.tables),
-                        as_of=dt.datetime.fromisoformat(args.as_of),
-                        tolerance=Decimal(args.tolerance), git_sha=args.git_sha)
+    options = dict(as_of=dt.datetime.fromisoformat(args.as_of),
+                   tolerance=Decimal(args.tolerance), git_sha=args.git_sha)
+    tables = Tables(spark, args.tables)
+    if args.landing:
+        job = gate.run_gate_from_landing(spark, warehouse, args.landing,
+                                         tables.recon_exceptions, **options)
+    else:
+        job = gate.run_gate(spark, warehouse, tables, **options)
     # One verdict row per drop: bounded by the number of drops, not by the data.
     verdicts = job.result().orderBy("data_dir").collect()
     for v in verdicts:
