@@ -36,7 +36,10 @@ class DropBatch:
 
     def __init__(self, orders_raw: DataFrame, payments_raw: DataFrame,
                  waiver_table: DataFrame | None = None,
-                 as_of: datetime = DEFAULT_AS_OF, tolerance: Decimal = DEFAULT_TOLERANCE):
+                 as_of: datetime = DEFAULT_AS_OF, tolerance: Decimal = DEFAULT_TOLERANCE,
+                 known_drops: DataFrame | None = None):
+        """``known_drops`` lists drops that exist even without lines (header-only files)."""
+        self.known_drops = known_drops
         self.orders_raw = orders_raw
         self.payments_raw = payments_raw
         self.waiver_table = waiver_table
@@ -52,7 +55,7 @@ class DropBatch:
                      drop_status: DataFrame) -> "DropBatch":
         """A copy of this batch that continues from already staged tables."""
         other = DropBatch(self.orders_raw, self.payments_raw, self.waiver_table, self.as_of,
-                          self.tolerance)
+                          self.tolerance, self.known_drops)
         other.__dict__.update(orders=orders, payments=payments, drop_status=drop_status)
         return other
 
@@ -60,7 +63,7 @@ class DropBatch:
                          drop_status: DataFrame | None = None) -> "DropBatch":
         """A copy of this batch whose kept versions (and drop status) are already computed."""
         other = DropBatch(self.orders_raw, self.payments_raw, self.waiver_table, self.as_of,
-                          self.tolerance)
+                          self.tolerance, self.known_drops)
         other.__dict__.update(kept_orders=kept_orders)
         if drop_status is not None:
             other.__dict__.update(drop_status=drop_status)
@@ -69,7 +72,10 @@ class DropBatch:
     # -- drops and their fatal defects -------------------------------------
     @cached_property
     def drops(self) -> DataFrame:
-        return constraints.all_drops(self.orders_raw, self.payments_raw)
+        drops = constraints.all_drops(self.orders_raw, self.payments_raw)
+        if self.known_drops is not None:
+            drops = drops.union(self.known_drops.select("data_dir")).distinct()
+        return drops
 
     @cached_property
     def kept_orders(self) -> DataFrame:
@@ -84,8 +90,10 @@ class DropBatch:
     @cached_property
     def drop_status(self) -> DataFrame:
         """One row per drop with its fatal reason; tiny, persisted for its many consumers."""
-        return _persisted(constraints.drop_status(self.orders_raw, self.payments_raw,
-                                                  self.kept_orders))
+        status = constraints.drop_status(self.orders_raw, self.payments_raw, self.kept_orders)
+        if self.known_drops is not None:
+            status = status.join(self.known_drops.select("data_dir"), "data_dir", "full")
+        return _persisted(status)
 
     def release(self) -> None:
         """Drop the persisted intermediates of this batch."""

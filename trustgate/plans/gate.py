@@ -124,7 +124,8 @@ class GateJob:
     def __init__(self, spark: SparkSession, warehouse: str, orders_raw: DataFrame,
                  payments_raw: DataFrame, waiver_table: DataFrame,
                  as_of: dt.datetime = DEFAULT_AS_OF, tolerance: Decimal = DEFAULT_TOLERANCE,
-                 git_sha: str | None = None, unreadable: DataFrame | None = None):
+                 git_sha: str | None = None, unreadable: DataFrame | None = None,
+                 known_drops: DataFrame | None = None):
         """``unreadable`` lists drops already known to be unprocessable
         (data_dir, reason, bad_lines), such as files missing a required column;
         their reason takes precedence over the defects found in the lines."""
@@ -133,7 +134,8 @@ class GateJob:
         self.warehouse = warehouse
         self.job_id = uuid.uuid4().hex
         self.git_sha = git_sha
-        self.batch = DropBatch(orders_raw, payments_raw, waiver_table, as_of, tolerance)
+        self.batch = DropBatch(orders_raw, payments_raw, waiver_table, as_of, tolerance,
+                               known_drops)
         self.work = _path(warehouse, f"_work/{self.job_id}")
 
     def _materialise(self, df: DataFrame, name: str) -> DataFrame:
@@ -184,6 +186,8 @@ class GateJob:
                                       "payment_defects"))
         found = constraints.first_reason(constraints.combine_defects(
             order_lines, pay_defects, constraints.kept_order_defects(kept)))
+        if self.batch.known_drops is not None:
+            found = found.join(self.batch.known_drops.select("data_dir"), "data_dir", "full")
         if self.unreadable is not None:
             known = self.unreadable.select(
                 "data_dir", F.col("reason").alias("_r"), F.col("bad_lines").alias("_n"))
@@ -283,7 +287,8 @@ def run_gate_from_landing(spark: SparkSession, warehouse: str, landing_root: str
     a required column ends as ERROR ('missing_column') without staging.
     """
     orders, payments, missing = landing.landed_tables(spark, landing_root, empty_field_is_null)
-    job = GateJob(spark, warehouse, orders, payments, waiver_table, unreadable=missing, **kw)
+    job = GateJob(spark, warehouse, orders, payments, waiver_table, unreadable=missing,
+                  known_drops=landing.landed_drops(spark, landing_root), **kw)
     job.run()
     return job
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
+from urllib.parse import unquote
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -190,6 +192,17 @@ def write_raw_layer(df: DataFrame, table: str, folder: str) -> None:
           .partitionBy("data_dir").parquet(folder))
 
 
+def landed_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Every drop with a landed file, header-only files included (one row per drop)."""
+    names = set()
+    for table in REQUIRED:
+        for f in csv_files(spark, os.path.join(root, table)):
+            m = re.search(r"data_dir=([^/]+)/", f)
+            if m:
+                names.add(unquote(m.group(1)))
+    return spark.createDataFrame([(n,) for n in sorted(names)], "data_dir string")
+
+
 def landed_tables(spark: SparkSession, root: str, empty_field_is_null: bool = False
                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(orders_raw, payments_raw, drops missing a required column) of a landing folder.
