@@ -74,3 +74,14 @@ def test_top_n_per_group_keeps_first_n(spark):
     d1 = sorted((r.position, r.key) for r in top if r.data_dir == "d1")
     assert d1 == [(i + 1, f"k{i:02d}") for i in range(20)]
     assert [(r.position, r.key) for r in top if r.data_dir == "d2"] == [(1, "k1")]
+
+
+def test_global_position_spreads_identical_rows(spark):
+    rows = [(1, "same")] * 3000 + [(0, "first"), (2, "last")]
+    df = spark.createDataFrame(rows, "a int, b string")
+    out = global_position(df, [F.col("a"), F.col("b")], partitions=6)
+    sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in sizes) < 3000          # the copies are split up
+    got = sorted((r.position, r.a) for r in out.collect())
+    assert [p for p, _ in got] == list(range(1, 3003))
+    assert got[0][1] == 0 and got[-1][1] == 2

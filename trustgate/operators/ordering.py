@@ -40,10 +40,14 @@ def global_position(df: DataFrame, order: Sequence[Column], partitions: int | No
     Rows are range-partitioned and sorted within partitions; a row's position
     is its index inside its partition plus the row count of all earlier
     partitions. Only one count per partition is combined on a single task.
-    ``order`` must be a total order (up to identical rows).
+    ``order`` must be a total order up to identical rows; identical rows are
+    interchangeable, so a per-row tiebreak is added as the last range key,
+    which spreads a large group of copies over several partitions.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keys = [*order, F.col("_tie")]
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_tie")
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_part", F.shiftright("_mid", _INDEX_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
