@@ -19,6 +19,7 @@ PAYMENT_STATUS_ACCEPTED = "payments_status_accepted"
 PAYMENT_ORDER_NOT_BLANK = "payments_order_id_not_null"
 SUITE = (UNIQUE_ORDER_ID, ORDER_STATUS_ACCEPTED, PAYMENT_STATUS_ACCEPTED, PAYMENT_ORDER_NOT_BLANK)
 
+
 def _zero():
     return F.lit(0).cast("bigint")
 

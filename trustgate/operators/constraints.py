@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustgate.functions import rules as R
-from trustgate.operators.staging import drop_blank_keys
 
 # Fatal defects in the order they are reported; the first that applies wins.
 FATAL_REASONS = ("timestamp", "order_not_null", "order_amount",

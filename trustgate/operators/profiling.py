@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustgate.functions import rules as R
+from trustgate.operators.constraints import null_counts
 from trustgate.operators.staging import drop_blank_keys
 
 ORDER_LINE = ["customer_id", "order_ts", "status", "amount"]
 PAYMENT_LINE = ["order_id", "paid_ts", "status", "amount"]
+HOUR_MICROS = 3_600_000_000
+
+
 def _zero():
     return F.lit(0).cast("bigint")
-HOUR_MICROS = 3_600_000_000
 
 
 def _sources(orders_raw: DataFrame, payments_raw: DataFrame, o_cols: list[Column],
@@ -90,19 +93,23 @@ def blank_keys(orders_raw: DataFrame, payments_raw: DataFrame, drops: DataFrame)
 
 def staged_null_counts(kept_orders: DataFrame, payments_raw: DataFrame,
                        drops: DataFrame) -> DataFrame:
-    """NULLs per not-null staging column, before the constraint is enforced."""
+    """NULLs per not-null staging column, before the constraint is enforced.
+
+    Every drop gets a row per (source, column), zero included.
+    """
     o_cols = ["customer_id", "order_ts", "status"]
     p_cols = ["order_id", "paid_ts", "status"]
-    o = kept_orders.groupBy("data_dir").agg(*[F.count_if(F.col(c).isNull()).alias(c)
-                                              for c in o_cols])
-    p = (drop_blank_keys(payments_raw, "payment_id").groupBy("data_dir")
-         .agg(*[F.count_if(F.col(c).isNull()).alias(f"p_{c}") for c in p_cols]))
-    j = drops.join(o, "data_dir", "left").join(p, "data_dir", "left")
-    rows = [F.struct(F.lit("orders").alias("source"), F.lit(c).alias("column_name"),
-                     F.coalesce(F.col(c), _zero()).alias("null_rows")) for c in o_cols]
-    rows += [F.struct(F.lit("payments").alias("source"), F.lit(c).alias("column_name"),
-                      F.coalesce(F.col(f"p_{c}"), _zero()).alias("null_rows")) for c in p_cols]
-    return j.select("data_dir", F.inline(F.array(*rows)))
+    counts = (null_counts(kept_orders, ["data_dir"], o_cols).withColumn("source", F.lit("orders"))
+              .unionByName(null_counts(drop_blank_keys(payments_raw, "payment_id"), ["data_dir"],
+                                       p_cols).withColumn("source", F.lit("payments"))))
+    cells = F.array(*[F.struct(F.lit("orders").alias("source"), F.lit(c).alias("column_name"))
+                      for c in o_cols],
+                    *[F.struct(F.lit("payments").alias("source"), F.lit(c).alias("column_name"))
+                      for c in p_cols])
+    grid = drops.select("data_dir", F.inline(cells))
+    return (grid.join(counts, ["data_dir", "source", "column_name"], "left")
+            .select("data_dir", "source", "column_name",
+                    F.coalesce("null_rows", _zero()).alias("null_rows")))
 
 
 def late_arrivals(orders_raw: DataFrame, payments_raw: DataFrame,
