@@ -55,3 +55,17 @@ def test_command_line_exit_codes(spark, tmp_path, sf001, drops, code):
     root = _landing(tmp_path, drops)
     args = ["gate", "--landing", root, "--tables", sf001, "--warehouse", str(tmp_path / "wh")]
     assert main(args) == code
+
+
+def test_ledger_counts_match_run_evidence(spark, tmp_path):
+    root = _landing(tmp_path, {"broken": (BROKEN_ORDERS, BROKEN_PAYMENTS, False)})
+    wh = str(tmp_path / "wh")
+    job = gate.run_gate_from_landing(spark, wh, root, waivers(spark, []))
+    run_id = job.runs.collect()[0].run_id
+    evidence = gate.run_evidence(spark, wh, run_id)
+    assert evidence["checks"].count() == 4
+    assert evidence["metrics"].where("not passed").count() == 1
+    assert evidence["mismatches"].count() == 1
+    plan = evidence["metrics"]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_id" in plan
+    assert gate.committed_evidence(spark, wh, "mismatches").count() == 1

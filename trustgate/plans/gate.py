@@ -355,3 +355,21 @@ def revenue_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def committed_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     """Runs of the warehouse's ledger that committed (SUCCESS or FAIL)."""
     return audit.committed_runs(_read(spark, warehouse, LEDGER, RUN_LEDGER))
+
+
+def run_evidence(spark: SparkSession, warehouse: str, run_id: str) -> dict[str, DataFrame]:
+    """One run's check results, metric rows and mismatches from a gate warehouse.
+
+    Evidence is partitioned by run id, so each read touches only that run's files.
+    """
+    return {name: _read(spark, warehouse, table, EVIDENCE_SCHEMAS[table])
+            .where(F.col("run_id") == F.lit(run_id))
+            for name, table in (("checks", CHECKS), ("metrics", METRICS),
+                                ("mismatches", MISMATCHES))}
+
+
+def committed_evidence(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """Evidence of committed runs only: runs that errored or never finished stay hidden."""
+    path = {"checks": CHECKS, "metrics": METRICS, "mismatches": MISMATCHES}[table]
+    ledger = _read(spark, warehouse, LEDGER, RUN_LEDGER)
+    return audit.committed_only(_read(spark, warehouse, path, EVIDENCE_SCHEMAS[path]), ledger)
