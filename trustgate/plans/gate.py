@@ -373,3 +373,50 @@ def committed_evidence(spark: SparkSession, warehouse: str, table: str) -> DataF
     path = {"checks": CHECKS, "metrics": METRICS, "mismatches": MISMATCHES}[table]
     ledger = _read(spark, warehouse, LEDGER, RUN_LEDGER)
     return audit.committed_only(_read(spark, warehouse, path, EVIDENCE_SCHEMAS[path]), ledger)
+
+
+# -- reports that also record their rows in the run-stamped history --------------
+
+def _recorded(spark: SparkSession, tables_dir: str, name: str, table: str,
+              rows_of, columns: list[str]) -> DataFrame:
+    """Compute a per-drop result, append it to ``table`` stamped with one run id per
+    drop and one run_ts, and return the rows as written (with their drop)."""
+    b = DropBatch.from_tables(Tables(spark, tables_dir))
+    wh = new_work_dir(spark, name)
+    runs = _run_ids(b.drops, uuid.uuid4().hex)
+    path = os.path.join(wh, "_work", "runs")
+    runs.write.mode("overwrite").parquet(path)
+    runs = spark.read.parquet(path)
+    stamped = rows_of(b).join(runs.withColumn("run_ts", _ts(_now())), "data_dir") \
+        .drop("data_dir")
+    _append_evidence(stamped, wh, table)
+    written = _read(spark, wh, table, EVIDENCE_SCHEMAS[table]).join(runs, "run_id")
+    return written.select("data_dir", *columns)
+
+
+def recon_summary_recorded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily metric comparison, appended to the metric history with run id and run_ts."""
+    return _recorded(spark, tables_dir, "recon-summary", METRICS, lambda b: b.summary,
+                     ["metric_date", "metric_name", "system_a_value", "system_b_value",
+                      "delta", "delta_pct", "passed"])
+
+
+def check_suite_recorded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four checks per drop, appended to the check history with run id and run_ts."""
+    return _recorded(spark, tables_dir, "check-suite", CHECKS, lambda b: b.check_suite,
+                     ["test_name", "passed", "details"])
+
+
+def waiver_application_recorded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waived mismatches, appended to the mismatch history with run id and run_ts."""
+    return _recorded(spark, tables_dir, "waivers-applied", MISMATCHES,
+                     lambda b: b.waived.drop("amount"),
+                     ["mismatch_type", "key", "details", "suppressed", "exception_ticket_id",
+                      "exception_expires_at"])
+
+
+def waiver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge waiver requests, validate the result and write it as a new waiver version."""
+    t = Tables(spark, tables_dir)
+    return publish_waivers(spark, new_work_dir(spark, "waivers"), t.recon_exceptions,
+                           t.exception_requests)
