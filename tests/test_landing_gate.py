@@ -69,3 +69,19 @@ def test_ledger_counts_match_run_evidence(spark, tmp_path):
     plan = evidence["metrics"]._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_id" in plan
     assert gate.committed_evidence(spark, wh, "mismatches").count() == 1
+
+
+def test_one_bad_file_fails_only_its_drop_and_ragged_rows_are_read(spark, tmp_path):
+    root = _landing(tmp_path, {"good": (GOOD_ORDERS, GOOD_PAYMENTS, False),
+                               "bad": (GOOD_ORDERS, GOOD_PAYMENTS, False)})
+    bad = tmp_path / "landing" / "payments" / "data_dir=bad" / "payments.csv"
+    bad.write_text("\n".join(line.rpartition(",")[0] for line in bad.read_text().splitlines()))
+    good = tmp_path / "landing" / "orders" / "data_dir=good" / "orders.csv"
+    good.write_text(good.read_text() + "O1,C1,2025-12-29T13:00:00+07:00,CANCELLED\n"
+                    "O2,C1,2025-12-29T13:00:00+07:00,CANCELLED,5,extra\n")
+    job = gate.run_gate_from_landing(spark, str(tmp_path / "wh"), root, waivers(spark, []))
+    got = {r.data_dir: (r.status, r.error_reason) for r in job.result().collect()}
+    assert got == {"good": ("SUCCESS", None), "bad": ("ERROR", "missing_column")}
+    raw = gate.current_snapshot(spark, str(tmp_path / "wh"), gate.RAW_ORDERS)
+    assert {r.order_id: r.amount for r in raw.where("customer_id = 'C1'").collect()} == {
+        "O1": None, "O2": "5"}

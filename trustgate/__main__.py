@@ -17,7 +17,6 @@ import sys
 from decimal import Decimal
 
 from trustgate.plans import drop_insights, drop_reports, gate, history_reports, model_reports
-from trustgate.plans.batch import DEFAULT_AS_OF
 from trustgate.session import build_session, new_work_dir
 from trustgate.sources.tables import Tables
 
@@ -39,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     g.add_argument("--tables", required=True)
     g.add_argument("--landing", help="CSV landing folder with orders/ and payments/")
     g.add_argument("--warehouse")
-    g.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat())
+    g.add_argument("--as-of", help="instant at which waivers must be live (default: now)")
     g.add_argument("--tolerance", default="0")
     g.add_argument("--git-sha")
     g.add_argument("--master")
@@ -55,7 +54,9 @@ def main(argv: list[str] | None = None) -> int:
         _report(args.name)(spark, args.tables).show(args.limit, truncate=False)
         return 0
     warehouse = args.warehouse or new_work_dir(spark, "gate")
-    options = dict(as_of=dt.datetime.fromisoformat(args.as_of),
+    as_of = (dt.datetime.fromisoformat(args.as_of) if args.as_of
+             else dt.datetime.now(dt.timezone.utc))
+    options = dict(as_of=as_of,
                    tolerance=Decimal(args.tolerance), git_sha=args.git_sha)
     tables = Tables(spark, args.tables)
     if args.landing:
@@ -65,12 +66,12 @@ def main(argv: list[str] | None = None) -> int:
         job = gate.run_gate(spark, warehouse, tables, **options)
     # One verdict row per drop: bounded by the number of drops, not by the data.
     verdicts = job.result().orderBy("data_dir").collect()
+    print(f"{'drop':<32} {'verdict':<8} {'active':>8} {'waived':>8} {'metrics':>8}  reason")
     for v in verdicts:
-        print(f"[run] data_dir={v.data_dir} status={v.status} tests_ok={v.tests_ok} "
-              f"recon_ok={v.recon_ok} mismatches={v.mismatch_count} "
-              f"suppressed={v.suppressed_mismatch_count} failing_metrics={v.failing_metric_count}"
-              + (f" error={v.error_reason}" if v.error_reason else ""))
-    print(f"[run] warehouse={warehouse}")
+        counts = (v.mismatch_count, v.suppressed_mismatch_count, v.failing_metric_count)
+        print(f"{v.data_dir:<32} {v.status:<8} " + " ".join(f"{'-' if n is None else n:>8}" for n in counts)
+              + f"  {v.error_reason or ''}")
+    print(f"written to {warehouse}")
     statuses = {v.status for v in verdicts}
     return 2 if "ERROR" in statuses else 1 if "FAIL" in statuses else 0
 

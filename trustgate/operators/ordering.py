@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trustgate.session import checkpointed
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -44,11 +46,13 @@ def global_position(df: DataFrame, order: Sequence[Column], partitions: int | No
     interchangeable, so a per-row tiebreak is added as the last range key,
     which spreads a large group of copies over several partitions.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*order, F.col("_tie")]
     ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
               .repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_tie")
               .withColumn("_mid", F.monotonically_increasing_id()))
+    # Range bounds are sampled anew on every run, so count and number one written copy.
+    ranged = checkpointed(ranged)
     ranged = ranged.withColumn("_part", F.shiftright("_mid", _INDEX_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

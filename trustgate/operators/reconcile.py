@@ -104,7 +104,11 @@ def amount_passes(a: Column, b: Column, tolerance: Column) -> Column:
 
 
 def tolerance_lit(tolerance: Decimal | float | str) -> Column:
-    return F.lit(str(Decimal(str(tolerance)))).cast(R.TOLERANCE)
+    """The tolerance as a literal; one that its type can't hold exactly is an error."""
+    exact = Decimal(str(tolerance))
+    if exact != round(exact, R.TOLERANCE.scale):
+        raise ValueError(f"tolerance {tolerance} has more than {R.TOLERANCE.scale} decimals")
+    return F.lit(f"{exact:f}").cast(R.TOLERANCE)
 
 
 def compare_daily(aligned: DataFrame, tolerance: Decimal | float | str = Decimal("0")) -> DataFrame:

@@ -12,11 +12,11 @@ from datetime import datetime, timezone
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustgate.operators import checks, constraints, reconcile, staging, waivers
+from trustgate.session import checkpointed
 from trustgate.sources.tables import Tables
 
 # Evaluation instant and tolerance of a standard gate run.
@@ -24,13 +24,6 @@ DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 DEFAULT_TOLERANCE = Decimal("0")
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    """``df`` persisted in memory and local disk, unless an equal plan already is."""
-    if df.storageLevel == StorageLevel.NONE:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df
-
-
 class DropBatch:
     """Derived datasets of a set of drops given their raw order and payment lines."""
 
@@ -82,25 +75,18 @@ class DropBatch:
         """Latest raw version of each order per drop (raw text columns).
 
         Both the constraint check and staging consume it, and Spark does not
-        share the dedup shuffle between two consumers, so it is persisted
-        (memory, then local disk); lost blocks are recomputed from lineage.
+        share the dedup shuffle between two consumers, so it is written once to the
+        shared folder. Each batch writes its own, so new input is always seen.
         """
-        return _persisted(staging.latest_order_versions(self.orders_raw))
+        return checkpointed(staging.latest_order_versions(self.orders_raw))
 
     @cached_property
     def drop_status(self) -> DataFrame:
-        """One row per drop with its fatal reason; tiny, persisted for its many consumers."""
+        """One row per drop with its fatal reason; tiny, written once for its many consumers."""
         status = constraints.drop_status(self.orders_raw, self.payments_raw, self.kept_orders)
         if self.known_drops is not None:
             status = status.join(self.known_drops.select("data_dir"), "data_dir", "full")
-        return _persisted(status)
-
-    def release(self) -> None:
-        """Drop the persisted intermediates of this batch."""
-        for name in ("kept_orders", "drop_status", "orders", "payments", "check_suite",
-                     "mismatch_tally", "failing_tally"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        return checkpointed(status)
 
     @cached_property
     def fatal(self) -> DataFrame:
@@ -113,19 +99,13 @@ class DropBatch:
     # -- staging -------------------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
-        """Staged orders of processable drops, plus the raw amount text.
-
-        Staging feeds checks, orphans, totals and reports; it is persisted so
-        that each of them reads it instead of deriving it again.
-        """
-        return _persisted(staging.type_orders(staging.without_drops(self.kept_orders,
-                                                                    self.fatal)))
+        """Staged orders of processable drops, plus the raw amount text."""
+        return staging.type_orders(staging.without_drops(self.kept_orders, self.fatal))
 
     @cached_property
     def payments(self) -> DataFrame:
-        """Staged payments of processable drops, plus the raw amount text (persisted)."""
-        return _persisted(staging.type_payments(staging.without_drops(self.payments_raw,
-                                                                      self.fatal)))
+        """Staged payments of processable drops, plus the raw amount text."""
+        return staging.type_payments(staging.without_drops(self.payments_raw, self.fatal))
 
     @property
     def stage_orders(self) -> DataFrame:
@@ -138,8 +118,8 @@ class DropBatch:
     # -- checks --------------------------------------------------------------
     @cached_property
     def check_suite(self) -> DataFrame:
-        """Four check rows per drop; small, persisted for the verdicts that reuse it."""
-        return _persisted(checks.quality_check_suite(self.orders, self.payments, self.ok_drops))
+        """Four check rows per drop; failures included."""
+        return checks.quality_check_suite(self.orders, self.payments, self.ok_drops)
 
     # -- reconciliation ------------------------------------------------------
     @cached_property
@@ -174,13 +154,13 @@ class DropBatch:
 
     @cached_property
     def mismatch_tally(self) -> DataFrame:
-        """One row per drop; persisted, as verdicts read it more than once."""
-        return _persisted(reconcile.mismatch_tally(self.waived, self.ok_drops))
+        """One row per drop; written once, as verdicts read it more than once."""
+        return checkpointed(reconcile.mismatch_tally(self.waived, self.ok_drops))
 
     @cached_property
     def failing_tally(self) -> DataFrame:
-        """One row per drop; persisted, as verdicts read it more than once."""
-        return _persisted(reconcile.failing_metric_tally(self.summary, self.ok_drops))
+        """One row per drop; written once, as verdicts read it more than once."""
+        return checkpointed(reconcile.failing_metric_tally(self.summary, self.ok_drops))
 
     @cached_property
     def recon_verdict(self) -> DataFrame:

@@ -5,12 +5,12 @@ Layout below the warehouse folder:
 
 - ``raw/orders_raw``, ``raw/payments_raw``, ``staging/orders_clean``,
   ``staging/payments_clean``, ``marts/fact_revenue_daily``: snapshots
-  partitioned by ``data_dir``. A dynamic partition overwrite replaces only the
-  drops a run wrote, so a drop that ends in ERROR leaves its earlier
-  snapshot current.
+  partitioned by ``job_id`` and ``data_dir``. A job only adds its own; a drop's current
+  snapshot is that of its newest committed run (``current_snapshot``), so a
+  run that fails or stops leaves the earlier one current.
 - ``quality/test_results``, ``quality/recon_summary``,
   ``quality/recon_row_mismatches``: evidence appended per run, partitioned by
-  ``run_id``.
+  ``job_id`` and ``run_id``.
 - ``audit/run_ledger``: append-only start and finish events. Start events are
   written before any work and finish events last, so a stopped job leaves
   its runs RUNNING and their evidence hidden from committed-run views.
@@ -25,8 +25,9 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trustgate.functions import rules as R
 from trustgate.operators import audit, constraints, waivers
@@ -65,10 +66,13 @@ def _ts(value: dt.datetime):
 
 def _run_ids(drops: DataFrame, job_id: str) -> DataFrame:
     """A UUID-shaped run id per drop, derived from the job id and the drop."""
-    h = F.md5(F.concat(F.lit(job_id), F.lit("/"), F.col("data_dir")))
-    rid = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                      F.substring(h, 17, 4), F.substring(h, 21, 12))
-    return drops.select("data_dir", rid.alias("run_id"))
+    return drops.select("data_dir", _run_id(F.lit(job_id)).alias("run_id"))
+
+
+def _run_id(job_id: Column) -> Column:
+    h = F.md5(F.concat(job_id, F.lit("/"), F.col("data_dir")))
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
 def _ledger_events(runs: DataFrame, event: str, at: dt.datetime, git_sha: str | None,
@@ -93,22 +97,39 @@ def _read(spark: SparkSession, warehouse: str, table: str, schema=None) -> DataF
     return reader.parquet(_path(warehouse, table))
 
 
-def _overwrite_drops(df: DataFrame, warehouse: str, table: str,
-                     sort: list[str] | None = None) -> DataFrame:
-    """Replace the snapshot partitions of the drops present in ``df``; return the table.
+def _read_evidence(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    schema = T.StructType([*EVIDENCE_SCHEMAS[table].fields, T.StructField("job_id", T.StringType())])
+    return _read(spark, warehouse, table, schema)
+
+
+def _write_snapshot(df: DataFrame, warehouse: str, table: str, job_id: str,
+                    sort: list[str] | None = None) -> DataFrame:
+    """Write a job's snapshot of its drops and return it; earlier jobs' stay as they are.
 
-    The table is read back with the written schema, so a run that wrote no
-    rows still reads an empty table with the right columns.
+    Rows are gathered by drop before the write, large drops in several tasks, so the
+    number of files follows the data. The snapshot is read back with the written
+    schema, so a job without rows still reads an empty table with the right columns.
     """
-    if sort:
-        df = df.repartition("data_dir").sortWithinPartitions("data_dir", *sort)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("data_dir").parquet(_path(warehouse, table)))
-    return df.sparkSession.read.schema(df.schema).parquet(_path(warehouse, table))
+    path = _path(warehouse, f"{table}/job_id={job_id}")
+    df = (df.repartition("data_dir").sortWithinPartitions("data_dir", *sort) if sort
+          else df.hint("rebalance", "data_dir"))
+    df.write.mode("error").partitionBy("data_dir").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _append_evidence(df: DataFrame, warehouse: str, table: str):
-    df.write.mode("append").partitionBy("run_id").parquet(_path(warehouse, table))
+def current_snapshot(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """Rows of a snapshot table as the newest committed run of each drop left them."""
+    finished = _read(spark, warehouse, LEDGER, RUN_LEDGER).where(
+        (F.col("event") == "finish") & F.col("status").isin(*audit.COMMITTED))
+    newest = finished.groupBy("data_dir").agg(
+        F.max_by("run_id", F.struct("event_ts", "run_id")).alias("run_id"))
+    rows = _read(spark, warehouse, table).withColumn("run_id", _run_id(F.col("job_id").cast("string")))
+    return rows.join(newest.select("run_id"), "run_id", "left_semi").drop("run_id", "job_id")
+
+
+def _append_evidence(df: DataFrame, warehouse: str, table: str, job_id: str):
+    (df.withColumn("job_id", F.lit(job_id)).write.mode("append")
+       .partitionBy("job_id", "run_id").parquet(_path(warehouse, table)))
 
 
 def _together(*writes):
@@ -128,7 +149,9 @@ class GateJob:
                  known_drops: DataFrame | None = None):
         """``unreadable`` lists drops already known to be unprocessable
         (data_dir, reason, bad_lines), such as files missing a required column;
-        their reason takes precedence over the defects found in the lines."""
+        their reason takes precedence over the defects found in the lines.
+        ``known_drops``, if given, lists all drops, also those without lines."""
+        self.drops = known_drops
         self.unreadable = unreadable
         self.spark = spark
         self.warehouse = warehouse
@@ -146,7 +169,8 @@ class GateJob:
 
     def start(self) -> DataFrame:
         """Record a RUNNING start event per drop before any work; return the run ids."""
-        runs = self._materialise(_run_ids(self.batch.drops, self.job_id), "runs")
+        drops = self.batch.drops if self.drops is None else self.drops
+        runs = self._materialise(_run_ids(drops, self.job_id), "runs")
         self.started = _now()
         self.run_ts = self.started
         _ledger_events(runs, "start", self.started, self.git_sha) \
@@ -154,18 +178,19 @@ class GateJob:
         self.runs = runs
         return runs
 
-    def run(self) -> DataFrame:
+    def run(self, load=None) -> DataFrame:
+        """Run the gate. ``load(job)`` may supply the input once start events are recorded."""
         runs = self.start()
         try:
+            if load:
+                load(self)
             outcome = self._process()
         except Exception as exc:  # the run could not be processed: record ERROR
-            message = f"{type(exc).__name__}: {exc}"[:4000]
+            message = f"{type(exc).__name__}: {exc}"
             outcome = runs.select("data_dir", F.lit("ERROR").alias("status"),
                                   F.lit(message).alias("error_message"))
             self._finish(outcome)
             raise
-        finally:
-            self.batch.release()
         self._finish(outcome)
         return self.result()
 
@@ -208,11 +233,10 @@ class GateJob:
         staged_o = within_drops(b.orders, ok)
         staged_p = within_drops(b.payments, ok)
         _, _, orders, payments = _together(
-            lambda: _overwrite_drops(raw_o, wh, RAW_ORDERS),
-            lambda: _overwrite_drops(raw_p, wh, RAW_PAYMENTS),
-            lambda: _overwrite_drops(staged_o, wh, ORDERS_CLEAN),
-            lambda: _overwrite_drops(staged_p, wh, PAYMENTS_CLEAN))
-        b.release()
+            lambda: _write_snapshot(raw_o, wh, RAW_ORDERS, self.job_id),
+            lambda: _write_snapshot(raw_p, wh, RAW_PAYMENTS, self.job_id),
+            lambda: _write_snapshot(staged_o, wh, ORDERS_CLEAN, self.job_id),
+            lambda: _write_snapshot(staged_p, wh, PAYMENTS_CLEAN, self.job_id))
 
         # Continue from the written snapshots of this job's drops.
         staged = b.with_staging(within_drops(orders, ok),
@@ -222,11 +246,10 @@ class GateJob:
         def evidence(df: DataFrame) -> DataFrame:
             return df.join(stamp, "data_dir").drop("data_dir")
         _together(
-            lambda: _append_evidence(evidence(staged.check_suite), wh, CHECKS),
-            lambda: _append_evidence(evidence(staged.summary), wh, METRICS),
-            lambda: _append_evidence(evidence(staged.waived.drop("amount")), wh, MISMATCHES),
-            lambda: _overwrite_drops(staged.revenue_mart, wh, MART, sort=["day"]))
-        staged.release()
+            lambda: _append_evidence(evidence(staged.check_suite), wh, CHECKS, self.job_id),
+            lambda: _append_evidence(evidence(staged.summary), wh, METRICS, self.job_id),
+            lambda: _append_evidence(evidence(staged.waived.drop("amount")), wh, MISMATCHES, self.job_id),
+            lambda: _write_snapshot(staged.revenue_mart, wh, MART, self.job_id, ["day"]))
         return self._outcome(ok, fatal)
 
     def _outcome(self, ok: DataFrame, fatal: DataFrame) -> DataFrame:
@@ -257,8 +280,8 @@ class GateJob:
         return self._materialise(done.unionByName(errors, allowMissingColumns=True), "outcome")
 
     def _evidence(self, table: str) -> DataFrame:
-        return _read(self.spark, self.warehouse, table, EVIDENCE_SCHEMAS[table]).join(
-            self.runs.select("run_id"), "run_id", "left_semi")
+        return (_read_evidence(self.spark, self.warehouse, table)
+                .where(F.col("job_id") == self.job_id).drop("job_id"))
 
     def result(self) -> DataFrame:
         """This job's verdict rows, read back from the ledger's finish events."""
@@ -286,10 +309,14 @@ def run_gate_from_landing(spark: SparkSession, warehouse: str, landing_root: str
     Columns are bound by header name; a drop whose file with data lines lacks
     a required column ends as ERROR ('missing_column') without staging.
     """
-    orders, payments, missing = landing.landed_tables(spark, landing_root, empty_field_is_null)
-    job = GateJob(spark, warehouse, orders, payments, waiver_table, unreadable=missing,
+    job = GateJob(spark, warehouse, None, None, waiver_table,
                   known_drops=landing.landed_drops(spark, landing_root), **kw)
-    job.run()
+
+    def load(job: GateJob) -> None:
+        orders, payments, job.unreadable = landing.landed_tables(
+            spark, landing_root, empty_field_is_null)
+        job.batch.orders_raw, job.batch.payments_raw = orders, payments
+    job.run(load)
     return job
 
 
@@ -301,9 +328,11 @@ def publish_waivers(spark: SparkSession, warehouse: str, current: DataFrame,
     result raises and writes nothing.
     """
     merged = waivers.upsert_waivers(current, requests)
-    problems = waivers.validate_waivers(merged).limit(5).collect()
-    if problems:
-        raise ValueError(f"waiver table would break its key or not-null rules: {problems}")
+    problems = waivers.validate_waivers(merged)
+    count = problems.count()
+    if count:
+        raise ValueError(f"{count} rows would break the waiver table's key or not-null rules, "
+                         f"such as {problems.first()}")
     version = _now().strftime("%Y%m%dT%H%M%S%f")
     path = _path(warehouse, f"{WAIVERS}/version={version}")
     merged.write.mode("error").parquet(path)
@@ -331,11 +360,12 @@ def staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     wh = new_work_dir(spark, "staging")
     b = DropBatch.from_tables(t)
-    status = b.drop_status.checkpoint()
+    status = b.drop_status
+    job_id = uuid.uuid4().hex
     ok = status.where(F.col("reason").isNull()).select("data_dir")
-    o = (_overwrite_drops(within_drops(b.stage_orders, ok), wh, ORDERS_CLEAN)
+    o = (_write_snapshot(within_drops(b.stage_orders, ok), wh, ORDERS_CLEAN, job_id)
          .groupBy("data_dir").agg(F.count(F.lit(1)).alias("staged_orders")))
-    p = (_overwrite_drops(within_drops(b.stage_payments, ok), wh, PAYMENTS_CLEAN)
+    p = (_write_snapshot(within_drops(b.stage_payments, ok), wh, PAYMENTS_CLEAN, job_id)
          .groupBy("data_dir").agg(F.count(F.lit(1)).alias("staged_payments")))
     zero = F.lit(0).cast("bigint")
     return (status.join(o, "data_dir", "left").join(p, "data_dir", "left")
@@ -348,7 +378,7 @@ def revenue_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the daily revenue mart of processable drops, ordered by day; return it."""
     wh = new_work_dir(spark, "mart")
     b = DropBatch.from_tables(Tables(spark, tables_dir))
-    mart = _overwrite_drops(b.revenue_mart, wh, MART, sort=["day"])
+    mart = _write_snapshot(b.revenue_mart, wh, MART, uuid.uuid4().hex, ["day"])
     return mart.select("data_dir", "day", "paid_amount", "paid_count")
 
 
@@ -362,8 +392,8 @@ def run_evidence(spark: SparkSession, warehouse: str, run_id: str) -> dict[str,
 
     Evidence is partitioned by run id, so each read touches only that run's files.
     """
-    return {name: _read(spark, warehouse, table, EVIDENCE_SCHEMAS[table])
-            .where(F.col("run_id") == F.lit(run_id))
+    return {name: _read_evidence(spark, warehouse, table)
+            .where(F.col("run_id") == F.lit(run_id)).drop("job_id")
             for name, table in (("checks", CHECKS), ("metrics", METRICS),
                                 ("mismatches", MISMATCHES))}
 
@@ -372,7 +402,7 @@ def committed_evidence(spark: SparkSession, warehouse: str, table: str) -> DataF
     """Evidence of committed runs only: runs that errored or never finished stay hidden."""
     path = {"checks": CHECKS, "metrics": METRICS, "mismatches": MISMATCHES}[table]
     ledger = _read(spark, warehouse, LEDGER, RUN_LEDGER)
-    return audit.committed_only(_read(spark, warehouse, path, EVIDENCE_SCHEMAS[path]), ledger)
+    return audit.committed_only(_read_evidence(spark, warehouse, path).drop("job_id"), ledger)
 
 
 # -- reports that also record their rows in the run-stamped history --------------
@@ -383,14 +413,15 @@ def _recorded(spark: SparkSession, tables_dir: str, name: str, table: str,
     drop and one run_ts, and return the rows as written (with their drop)."""
     b = DropBatch.from_tables(Tables(spark, tables_dir))
     wh = new_work_dir(spark, name)
-    runs = _run_ids(b.drops, uuid.uuid4().hex)
+    job_id = uuid.uuid4().hex
+    runs = _run_ids(b.drops, job_id)
     path = os.path.join(wh, "_work", "runs")
     runs.write.mode("overwrite").parquet(path)
     runs = spark.read.parquet(path)
     stamped = rows_of(b).join(runs.withColumn("run_ts", _ts(_now())), "data_dir") \
         .drop("data_dir")
-    _append_evidence(stamped, wh, table)
-    written = _read(spark, wh, table, EVIDENCE_SCHEMAS[table]).join(runs, "run_id")
+    _append_evidence(stamped, wh, table, job_id)
+    written = _read_evidence(spark, wh, table).join(runs, "run_id")
     return written.select("data_dir", *columns)
 
 

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every trustgate job relies on: UTC days, ANSI arithmetic and
 # adaptive execution (runtime broadcast decisions, partition coalescing and
@@ -52,18 +52,30 @@ def apply_conf(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job outputs.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run) is a fresh local folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``. Only when a local session names
+    none is a fresh local folder created and registered; on a cluster that is an
+    error, as executors would write to their own disks.
     """
     configured = spark.sparkContext.getCheckpointDir() or spark.conf.get(
         "spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="trustgate-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for several consumers."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``trustgate`` importable in Python workers (as ``--py-files`` would).
 

@@ -31,8 +31,9 @@ TIMESTAMP_COLUMN = {"orders": "order_ts", "payments": "paid_ts"}
 
 # A NULL marker no CSV field contains, so that an empty field reads as ''.
 _NO_NULL = "\u0000<null>\u0000"
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8",
-               "nullValue": _NO_NULL, "emptyValue": "", "mode": "FAILFAST",
+CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8",
+               "nullValue": _NO_NULL, "emptyValue": "", "mode": "PERMISSIVE",
+               "columnNameOfCorruptRecord": "_ragged",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 WRITE_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false", "encoding": "UTF-8",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -75,14 +76,18 @@ def headers(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
 
 
 def read_by_header(spark: SparkSession, root: str, files: Sequence[str],
-                   columns: Sequence[str], empty_field_is_null: bool = False) -> DataFrame:
+                   columns: Sequence[str], empty_field_is_null: bool = False,
+                   multi_line: bool = True) -> DataFrame:
     """Rows of ``files`` with ``columns`` picked by header name, plus ``data_dir``
     and ``ingested_at`` (the file's modification time, when it landed).
 
     An unquoted empty field reads as '' by default; with ``empty_field_is_null``
     it reads as NULL while a quoted empty field ``""`` stays '', which keeps
     NULL and '' apart for files written that way. Files missing a column give
-    NULL for it; validate first to reject them.
+    NULL for it; validate first to reject them. A row with fewer fields than the
+    header reads its unset fields as NULL, and further fields are left out.
+    ``multi_line`` allows line breaks within quotes; without them, turn it off so
+    that large files are split between tasks.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for f, h in headers(spark, files).items():
@@ -94,15 +99,17 @@ def read_by_header(spark: SparkSession, root: str, files: Sequence[str],
         unique = len(set(header)) == len(header) and "data_dir" not in header and all(header)
         names = list(header) if unique else [f"_c{i}" for i in range(len(header))]
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        schema = schema.add("_ragged", T.StringType()).add("data_dir", T.StringType())
         df = (spark.read.options(**CSV_OPTIONS).option("basePath", root)
-              .schema(schema.add("data_dir", T.StringType())).csv(group))
+              .option("multiLine", multi_line).schema(schema).csv(group))
         named = {h: names[i] for i, h in reversed(list(enumerate(header)))}
 
         def pick(c: str):
             if c not in named:
                 return F.lit(None).cast("string")
             value = F.col(f"`{named[c]}`")
-            return value if empty_field_is_null else F.coalesce(value, F.lit(""))
+            return value if empty_field_is_null else F.coalesce(
+                value, F.when(F.col("_ragged").isNull(), F.lit("")))
         df = df.select("data_dir", *[pick(c).alias(c) for c in columns],
                        F.col("_metadata.file_modification_time").alias("ingested_at"))
         out = df if out is None else out.unionByName(df)
@@ -144,12 +151,12 @@ def missing_columns(spark: SparkSession, root: str,
         for f, h in headers(spark, files).items():
             for i, c in enumerate(cols):
                 if c not in h:
-                    rows.append((os.path.basename(f), table, rank, i, f"{table}.{c}"))
+                    rows.append((os.path.basename(f), _drop_of(f), table, rank, i, f"{table}.{c}"))
         counted = data_lines(spark, folder, files).withColumn("tbl", F.lit(table))
         lines = counted if lines is None else lines.unionByName(counted)
     present = lines.groupBy("data_dir").agg(F.count(F.lit(1)).alias("_files"))
-    gaps = spark.createDataFrame(rows, "file string, tbl string, t int, c int, missing string")
-    gaps = (gaps.join(lines.where(F.col("lines") > 0), ["file", "tbl"])
+    gaps = spark.createDataFrame(rows, "file string, data_dir string, tbl string, t int, c int, missing string")
+    gaps = (gaps.join(lines.where(F.col("lines") > 0), ["file", "data_dir", "tbl"])
             .groupBy("data_dir").agg(F.array_sort(F.collect_set(F.struct("t", "c", "missing")))
                                      .alias("_gaps")))
     joined = F.concat_ws(",", F.transform(F.coalesce("_gaps", F.array()), lambda s: s["missing"]))
@@ -192,14 +199,19 @@ def write_raw_layer(df: DataFrame, table: str, folder: str) -> None:
           .partitionBy("data_dir").parquet(folder))
 
 
+def _drop_of(path: str) -> str | None:
+    """The drop that a landed file's folder names."""
+    found = re.search(r"data_dir=([^/]+)/", path)
+    return unquote(found.group(1)) if found else None
+
+
 def landed_drops(spark: SparkSession, root: str) -> DataFrame:
     """Every drop with a landed file, header-only files included (one row per drop)."""
     names = set()
     for table in REQUIRED:
         for f in csv_files(spark, os.path.join(root, table)):
-            m = re.search(r"data_dir=([^/]+)/", f)
-            if m:
-                names.add(unquote(m.group(1)))
+            names.add(_drop_of(f))
+    names.discard(None)
     return spark.createDataFrame([(n,) for n in sorted(names)], "data_dir string")
 
 
