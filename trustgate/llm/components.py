@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trustgate.session import checkpointed
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return (node, component) for every node of ``edges`` (a, b: long); component is its least node.
@@ -13,9 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label's own label, so long chains shrink fast. Labels are checkpointed
     after every round and never leave the executors.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(
-        F.min(F.least("a", "b")).alias("component")).checkpoint()
+    both = checkpointed(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(
+        F.min(F.least("a", "b")).alias("component")))
     while True:
         near = (both.join(labels, both.b == labels.node).groupBy("a")
                 .agg(F.min("component").alias("near")))
@@ -23,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                    .select("node", F.least("component", "near").alias("label"),
                            F.col("component").alias("old")))
         jump = stepped.select(F.col("node").alias("at"), F.col("label").alias("further"))
-        moved = (stepped.join(jump, stepped.label == jump["at"], "left")
-                 .select("node", F.least("label", "further").alias("component"), "old").checkpoint())
+        moved = checkpointed(stepped.join(jump, stepped.label == jump["at"], "left").select(
+            "node", F.least("label", "further").alias("component"), "old"))
         labels = moved.select("node", "component")
         if moved.where("component <> old").isEmpty():
             return labels

@@ -25,7 +25,7 @@ from trustgate.llm.tokens import (
     text_bytes,
     tokenize,
 )
-from trustgate.session import ship_package
+from trustgate.session import checkpointed, ship_package
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -210,7 +210,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, column: str =
         index = index_windows([tuple(row) for row in sorted(mine.collect())], documents)
         result = result.withColumn(column, _marker(index)("text", column))
         if block + 1 < blocks:  # one index at a time in a task's memory
-            result = result.checkpoint()
+            result = checkpointed(result)
     found = F.col(column)
     hits = F.size(found["covered"]).cast("long")
     return result.withColumn(column, F.struct(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trustgate.llm.components import connected_components
 from trustgate.llm.tokens import mix, row_slices, shingle_hashes, text_bytes, tokenize
-from trustgate.session import ship_package
+from trustgate.session import checkpointed, ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least Jaccard similarity
@@ -256,8 +256,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     ship_package(spark)
-    sets = shingle_sets(documents).checkpoint()
-    shared = _shared_sets(documents).checkpoint()
+    sets = checkpointed(shingle_sets(documents))
+    shared = checkpointed(_shared_sets(documents))
 
     # Candidate groups: sets that meet on a first shingle, directly or through others.
     meets = shared.select("id", F.explode("first").alias("shingle"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustgate.llm.tokens import prefix_hashes, span_hashes
-from trustgate.session import ship_package
+from trustgate.session import checkpointed, ship_package
 
 LENGTH = 100
 # Every distance from 0 to PERIOD - 1 is a difference of two of these places, modulo PERIOD.
@@ -117,13 +117,42 @@ def _unpack(table: pa.Table, width: int):
             np.frombuffer(counts, np.int32), _long(hashes, width))
 
 
+_PARTS = "array<struct<bucket:int,data:binary>>"
+_REPLY = "home int, bucket int, texts binary, sizes binary, data binary"
+
+
+def _reply(bucket: int, texts: np.ndarray, data: list[bytes], buckets: int) -> pa.Table:
+    """Pack a bucket's answers to texts into one row for each home bucket of texts."""
+    homes = texts % buckets
+    order = np.argsort(homes, kind="stable")
+    rows = [(int(homes[part[0]]), bucket, texts[part].tobytes(),
+             np.array([len(data[i]) for i in part], np.int32).tobytes(), b"".join(data[i] for i in part))
+            for part in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1) if len(part)]
+    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    columns = list(zip(*rows, strict=True)) or [[]] * 5
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                    names=["home", "bucket", "texts", "sizes", "data"])
+
+
+def _by_text(table: pa.Table) -> pa.Table:
+    """Unpack a home bucket's answers into one row for each text."""
+    parts: dict[int, list[dict]] = {}
+    for row in table.to_pylist():
+        at = 0
+        for text, size in zip(np.frombuffer(row["texts"], np.int64).tolist(),
+                              np.frombuffer(row["sizes"], np.int32).tolist(), strict=True):
+            parts.setdefault(text, []).append({"bucket": row["bucket"], "data": row["data"][at:at + size]})
+            at += size
+    kind = pa.list_(pa.struct([("bucket", pa.int32()), ("data", pa.binary())]))
+    return pa.table({"text": pa.array(list(parts), pa.int64()), "parts": pa.array(list(parts.values()), kind)})
+
+
 def find_repeats(documents: DataFrame) -> DataFrame:
     """Return each document's text with what repeats earlier text.
 
-    Columns: doc_id; text_id (equal for equal texts); text; copy (whether an earlier
-    document has the same text); repeats, a list of (bucket, bits) that marks, among the
-    document's suffixes in each bucket, those that start earlier too; and shared, the samples
-    that lead to those suffixes.
+    Columns: doc_id; text; copy (whether an earlier document has the same text); shared, the
+    samples that stand elsewhere too; repeats, which marks by bucket those of the text's
+    suffixes that start earlier too; and buckets, their number.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -154,28 +183,32 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         left, right = owner[order][:-1], owner[order][1:]
         # The same text from two tasks doesn't count as two.
         pair = same & ((left == right) | (texts[left] != texts[right]))
-        shared = np.zeros(len(hashes), bool)
-        shared[order[1:][pair]] = True
-        shared[order[:-1][pair]] = True
-        tied = np.isin(hashes, np.unique(hashes[shared]))
+        tied = np.isin(hashes, np.unique(hashes[order[1:][pair]]))
         ends = np.concatenate(([0], np.cumsum(tied)))[np.concatenate(([0], np.cumsum(counts)))]
         kept = hashes[tied]
         some = np.flatnonzero(np.diff(ends))
-        return pa.table({"text_id": pa.array(texts[some], pa.int64()),
-                         "samples": pa.array([_short(kept[ends[i]:ends[i + 1]], SAMPLE_HASH) for i in some], pa.binary())})
-
-    shared = (rows.select("text_id", "text").mapInArrow(send_samples, _PACKED)
-              .groupBy("bucket").applyInArrow(rank_samples, "text_id long, samples binary")
-              .groupBy("text_id").agg(F.collect_list("samples").alias("shared"))
-              .join(firsts, "text_id").select(F.col("text_id").alias("t"), F.col("first").alias("r"), "shared")
-              .checkpoint())
-    found = rows.join(shared, (rows["rank"] == shared["r"]) & (rows["text_id"] == shared["t"]))
+        return _reply(table["bucket"][0].as_py(), texts[some],
+                      [_short(kept[ends[i]:ends[i + 1]], SAMPLE_HASH) for i in some], buckets)
+
+    shared = checkpointed(
+        rows.select("text_id", "text").mapInArrow(send_samples, _PACKED)
+              .groupBy("bucket").applyInArrow(rank_samples, _REPLY)
+              .groupBy("home").applyInArrow(_by_text, f"text long, parts {_PARTS}")
+              .join(firsts, F.col("text") == F.col("text_id"))
+              .select(F.col("first").alias("r"), F.col("text_id").alias("t"),
+                      F.col("parts.data").alias("shared")))
+    # Both joins use the same columns of all documents, so that Spark deals the texts out once.
+    found = (rows.join(shared, (rows["rank"] == shared["r"]) & (rows["text_id"] == shared["t"]))
+             .select("doc_id", "rank", "text_id", "text", "shared"))
 
     def send_suffixes(batches):
-        packer = _Packer(buckets, SUFFIX_HASH)
+        packer, last = _Packer(buckets, SUFFIX_HASH), None
         for batch in batches:
-            ranks, ids, texts, samples = (batch.column(i) for i in range(4))
+            _, ranks, ids, texts, samples = batch.columns
             for doc, text_id, text, own in zip(ranks.to_pylist(), ids.to_pylist(), texts, samples, strict=True):
+                if (doc, text_id) == last:  # a repeated row; the join sorts them together
+                    continue
+                last = doc, text_id
                 own = _long(b"".join(own.as_py()), SAMPLE_HASH)
                 packer.add(doc, text_id, _suffixes(_bytes(text.as_py()), own)[1])
                 if packer.size > 2_000_000:
@@ -185,7 +218,6 @@ def find_repeats(documents: DataFrame) -> DataFrame:
 
     def sort_suffixes(table: pa.Table) -> pa.Table:
         """Sort a bucket's suffixes; mark all that have an equal one before them."""
-        bucket = table["bucket"][0].as_py()
         docs, texts, counts, hashes = _unpack(table, SUFFIX_HASH)
         place = np.empty(len(docs), np.int64)
         place[np.lexsort((texts, docs))] = np.arange(len(docs))
@@ -194,21 +226,19 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         later = np.zeros(len(hashes), bool)
         later[order[1:]] = hashes[order][1:] == hashes[order][:-1]
         ends = np.concatenate(([0], np.cumsum(counts)))
-        any_later = np.flatnonzero(np.bincount(owner[later], minlength=len(docs)))
-        return pa.table({
-            "r": pa.array(docs[any_later], pa.int64()), "t": pa.array(texts[any_later], pa.int64()),
-            "bucket": pa.array([bucket] * len(any_later), pa.int32()),
-            "bits": pa.array([np.packbits(later[ends[i]:ends[i + 1]]).tobytes() for i in any_later], pa.binary())})
-
-    repeats = (found.select("rank", "text_id", "text", "shared").mapInArrow(send_suffixes, _PACKED)
-               .groupBy("bucket").applyInArrow(sort_suffixes, "r long, t long, bucket int, bits binary")
-               .groupBy("r", "t").agg(F.collect_list(F.struct("bucket", "bits")).alias("repeats")))
-    marks = shared.join(repeats, ["r", "t"])
+        some = np.flatnonzero(np.bincount(owner[later], minlength=len(docs)))
+        return _reply(table["bucket"][0].as_py(), texts[some],
+                      [np.packbits(later[ends[i]:ends[i + 1]]).tobytes() for i in some], buckets)
+
+    repeats = (found.mapInArrow(send_suffixes, _PACKED)
+               .groupBy("bucket").applyInArrow(sort_suffixes, _REPLY)
+               .groupBy("home").applyInArrow(_by_text, f"text long, parts {_PARTS}")
+               .select(F.col("text").alias("t"), F.col("parts").alias("repeats")))
+    marks = shared.join(repeats, "t").select("r", "t", "shared", "repeats", F.lit(False).alias("copy"))
     whole = firsts.select(F.col("text_id").alias("f"), "first")
     copies = rows.select("rank", "text_id").join(whole, F.col("text_id") == F.col("f")).where(
         F.col("rank") > F.col("first")).select(F.col("rank").alias("r"), F.col("text_id").alias("t")).distinct()
-    notes = marks.select("r", "t", "shared", "repeats", F.lit(False).alias("copy")).unionByName(
-        copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    notes = marks.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
     return (rows.join(notes, (rows["rank"] == notes["r"]) & (rows["text_id"] == notes["t"]), "left")
             .select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "shared", "repeats",
                     F.lit(buckets).alias("buckets")))
@@ -225,7 +255,7 @@ def removed_bytes(data: np.ndarray, copy: bool, shared: list[bytes] | None,
         bucket = bucket_of(hashes, buckets)
         for part in repeats:
             mine = starts[bucket == part["bucket"]]
-            later = mine[np.unpackbits(np.frombuffer(part["bits"], np.uint8))[:len(mine)].astype(bool)]
+            later = mine[np.unpackbits(np.frombuffer(part["data"], np.uint8))[:len(mine)].astype(bool)]
             change[later] += 1  # starts are distinct, and so are their ends
             change[later + LENGTH] -= 1
     return np.cumsum(change[:-1]) > 0
