@@ -73,7 +73,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return running sums from which any span's hash follows, and inverse powers."""
-    powers, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
+    powers, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
     return sums, inverse
