@@ -254,3 +254,21 @@ def customer_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame
     delta = (F.col("paid_amount") - F.col("order_amount")).cast(R.MONEY_DELTA)
     return agg.select("data_dir", "customer_id", "orders", "order_amount", "paid_amount",
                       delta.alias("delta"), (delta == 0).alias("passed"))
+
+
+def excess_refunds(payments: DataFrame) -> DataFrame:
+    """Orders whose refunds exceed what was paid for them, over the payments of all drops.
+
+    A payment delivered in several drops with the same status counts once, as first
+    delivered. Refund amounts are negative. Payments that name no order are left out.
+    """
+    once = payments.groupBy("payment_id", "status").agg(
+        F.min(F.struct("data_dir", "order_id", "amount")).alias("p")).select("status", "p.*")
+    amount = F.col("amount").cast("decimal(18,6)")
+    zero = F.lit(0).cast("decimal(28,6)")
+    sums = once.where("order_id <> ''").groupBy("order_id").agg(
+        F.count_if(F.col("status") == "REFUND").alias("refunds"),
+        F.coalesce(F.sum(F.when(F.col("status") == "PAID", amount)), zero).alias("paid_amount"),
+        F.sum(F.when(F.col("status") == "REFUND", -amount)).cast("decimal(28,6)").alias("refund_amount"))
+    return sums.where("refunds > 0 and refund_amount > paid_amount").withColumn(
+        "excess_amount", (F.col("refund_amount") - F.col("paid_amount")).cast("decimal(29,6)"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WAIVER_KEY = ["mismatch_type", "key"]
@@ -109,3 +109,38 @@ def expired_waiver_mismatches(waived: DataFrame, waivers: DataFrame,
             .join(expired.select(*WAIVER_KEY, "ticket_id", "expires_at"), WAIVER_KEY)
             .select("data_dir", *WAIVER_KEY, "ticket_id", "expires_at",
                     hours_between(t, F.col("expires_at")).alias("expired_hours")))
+
+
+def renewals_by_ticket(current: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per ticket: how often a request extended a waiver that the ticket held.
+
+    Requests apply to each key in the order of ``upsert_waivers``; one extends the waiver
+    if it expires later than the one in force just before.
+    """
+    steps = (one_per_key(current).select(*WAIVER_KEY, F.lit(None).cast("timestamp").alias("requested_at"),
+                                         "expires_at", "ticket_id", "reason")
+             .unionByName(requests.select(*WAIVER_KEY, "requested_at", "expires_at", "ticket_id", "reason")))
+    order = Window.partitionBy(*WAIVER_KEY).orderBy(
+        F.asc_nulls_first("requested_at"), "expires_at", "ticket_id", "reason")
+    return (steps.select(F.lag("ticket_id").over(order).alias("ticket_id"),
+                         (F.col("expires_at") > F.lag("expires_at").over(order)).alias("renewed"))
+            .where("renewed").groupBy("ticket_id").agg(F.count("*").alias("renewals")))
+
+
+def suppression_by_ticket(history: DataFrame, runs: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Per ticket: distinct mismatches kept suppressed, and for how many hours in all.
+
+    ``history`` is the evidence of committed runs, ``runs`` their (run_id, data_dir, started).
+    A suppression lasts until its waiver expires, the drop's next run starts, or ``as_of``.
+    """
+    starts = runs.select("data_dir", "started").distinct().withColumn(
+        "next", F.lead("started").over(Window.partitionBy("data_dir").orderBy("started")))
+    held = history.where("suppressed and exception_ticket_id is not null").join(
+        runs.join(starts, ["data_dir", "started"]), "run_id")
+    until = F.least("exception_expires_at", "next", instant(as_of))
+    micros = F.greatest(F.lit(0), F.unix_micros(until) - F.unix_micros("started"))
+    once = held.groupBy("run_id", *WAIVER_KEY, F.col("exception_ticket_id").alias("ticket_id")).agg(
+        F.max(micros).alias("micros"))
+    return once.groupBy("ticket_id").agg(
+        F.count_distinct(*WAIVER_KEY).alias("suppressed_mismatches"),
+        (F.sum("micros") / F.lit(float(MICROS_PER_HOUR))).alias("suppressed_hours"))

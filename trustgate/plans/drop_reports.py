@@ -281,3 +281,8 @@ def failing_metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One readable line per failing metric, numbered per drop by day then metric."""
     from trustgate.operators.reports import failing_metric_lines
     return failing_metric_lines(batch(spark, tables_dir).summary)
+
+
+def refund_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders refunded for more than was paid, across all drops."""
+    return reconcile.excess_refunds(batch(spark, tables_dir).stage_payments)
