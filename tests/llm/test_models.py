@@ -10,7 +10,7 @@ from trustgate.llm import language, quality, queries, toxicity
 def _odd(spark):
     return spark.createDataFrame(
         [(1, None, "en", 7), (1, None, "en", 7), (None, "12 345", None, 8), (2, "", "fr", 9),
-         (3, "word " * 40_000, "en", 1)], "doc_id long, text string, lang string, score int")
+         (7, "word " * 40_000, "en", 1)], "doc_id long, text string, lang string, score int")
 
 
 def test_languages(spark, sf001):
