@@ -85,3 +85,20 @@ def test_one_bad_file_fails_only_its_drop_and_ragged_rows_are_read(spark, tmp_pa
     raw = gate.current_snapshot(spark, str(tmp_path / "wh"), gate.RAW_ORDERS)
     assert {r.order_id: r.amount for r in raw.where("customer_id = 'C1'").collect()} == {
         "O1": None, "O2": "5"}
+
+
+def test_plain_dataset_folders(spark, tmp_path):
+    good, broken = tmp_path / "sets" / "feeds" / "good day", tmp_path / "sets" / "broken"
+    for folder, order_rows, payment_rows in ((good, GOOD_ORDERS, GOOD_PAYMENTS),
+                                             (broken, BROKEN_ORDERS, BROKEN_PAYMENTS)):
+        folder.mkdir(parents=True)
+        (folder / "orders.csv").write_text(_csv(ORDER_COLUMNS, order_rows))
+        # one field too many: left out, while an empty field stays empty
+        (folder / "payments.csv").write_text(_csv(PAYMENT_COLUMNS, [(*r, "x") for r in payment_rows]))
+    (broken / "payments.csv").write_text((broken / "payments.csv").read_text().replace("O1002", ""))
+    root = str(tmp_path / "sets")
+    job = gate.run_gate_from_landing(spark, str(tmp_path / "wh"), root, waivers(spark, []))
+    assert {r.data_dir: (r.status, r.mismatch_count) for r in job.result().collect()} == {
+        "feeds/good day": ("SUCCESS", 0), "broken": ("FAIL", 2)}
+    single = gate.run_gate_from_landing(spark, str(tmp_path / "wh2"), str(good), waivers(spark, []))
+    assert [(r.data_dir, r.status) for r in single.result().collect()] == [("good day", "SUCCESS")]

@@ -2,11 +2,14 @@
 
     python -m trustgate gate --tables DIR [--warehouse DIR] [--as-of ISO] [--tolerance X]
     python -m trustgate gate --landing DIR --tables DIR ...   (CSV drops; waivers from DIR)
-    python -m trustgate report NAME --tables DIR [--limit N]
+    python -m trustgate report NAME (--tables DIR | --warehouse DIR) [--limit N]
+    python -m trustgate waive --tables DIR --warehouse DIR
 
 ``gate`` prints one verdict line per drop and exits 0 when every drop
 succeeded, 1 when any failed its checks or reconciliation, and 2 when any
-could not be processed. ``report`` shows the first rows of a named query.
+could not be processed. ``report`` shows the first rows of a named query; with
+``--warehouse`` history reports read what earlier gate runs stored there. ``waive``
+publishes the waivers that the tables request; later runs in that warehouse use them.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     g = sub.add_parser("gate", help="run the gate once per landing drop")
     g.add_argument("--tables", required=True)
-    g.add_argument("--landing", help="CSV landing folder with orders/ and payments/")
+    g.add_argument("--landing", help="folder of CSV drops or of plain datasets")
     g.add_argument("--warehouse")
     g.add_argument("--as-of", help="instant at which waivers must be live (default: now)")
     g.add_argument("--tolerance", default="0")
@@ -44,26 +47,38 @@ def main(argv: list[str] | None = None) -> int:
     g.add_argument("--master")
     r = sub.add_parser("report", help="show a report")
     r.add_argument("name")
-    r.add_argument("--tables", required=True)
+    source = r.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables")
+    source.add_argument("--warehouse")
     r.add_argument("--limit", type=int, default=20)
     r.add_argument("--master")
+    w = sub.add_parser("waive", help="publish requested waivers")
+    w.add_argument("--tables", required=True)
+    w.add_argument("--warehouse", required=True)
+    w.add_argument("--master")
     args = parser.parse_args(argv)
 
     spark = build_session("trustgate", master=args.master)
     if args.command == "report":
-        _report(args.name)(spark, args.tables).show(args.limit, truncate=False)
+        source = args.tables or gate.StoredHistory(spark, args.warehouse)
+        _report(args.name)(spark, source).show(args.limit, truncate=False)
         return 0
+    tables = Tables(spark, args.tables)
     warehouse = args.warehouse or new_work_dir(spark, "gate")
+    waivers = gate.newest_waivers(spark, warehouse)
+    if waivers is None:
+        waivers = tables.recon_exceptions
+    if args.command == "waive":
+        gate.publish_waivers(spark, warehouse, waivers, tables.exception_requests)
+        return 0
     as_of = (dt.datetime.fromisoformat(args.as_of) if args.as_of
              else dt.datetime.now(dt.timezone.utc))
     options = dict(as_of=as_of,
                    tolerance=Decimal(args.tolerance), git_sha=args.git_sha)
-    tables = Tables(spark, args.tables)
     if args.landing:
-        job = gate.run_gate_from_landing(spark, warehouse, args.landing,
-                                         tables.recon_exceptions, **options)
+        job = gate.run_gate_from_landing(spark, warehouse, args.landing, waivers, **options)
     else:
-        job = gate.run_gate(spark, warehouse, tables, **options)
+        job = gate.run_gate(spark, warehouse, tables, waivers, **options)
     # One verdict row per drop: bounded by the number of drops, not by the data.
     verdicts = job.result().orderBy("data_dir").collect()
     print(f"{'drop':<32} {'verdict':<8} {'active':>8} {'waived':>8} {'metrics':>8}  reason")

@@ -7,7 +7,7 @@ runs that errored or never finished stays hidden behind a semi join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COMMITTED = ("SUCCESS", "FAIL")
@@ -107,6 +107,51 @@ def metric_flips(metrics: DataFrame, runs: DataFrame) -> DataFrame:
                       F.col("_last.passed").alias("last_passed"))
 
 
+def mismatch_changes(mismatches: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Compare the mismatches of each drop's latest committed run with those of the run before.
+
+    One row per drop, mismatch_type and key found in either run, with its state in both:
+    'active', 'suppressed' or 'absent'. Of runs that started together the greater run_id
+    is the later. Drops with fewer than two committed runs have no rows.
+    """
+    runs = (ledger.groupBy("run_id")
+            .agg(F.min("event_ts").alias("started"), F.min("data_dir").alias("data_dir"))
+            .join(committed_runs(ledger), "run_id"))
+    newest = Window.partitionBy("data_dir").orderBy(F.desc_nulls_last("started"), F.desc("run_id"))
+    pairs = (runs.withColumn("_age", F.row_number().over(newest)).where("_age <= 2")
+             .groupBy("data_dir").agg(F.max_by("run_id", "_age").alias("previous_run_id"),
+                                      F.min_by("run_id", "_age").alias("current_run_id"))
+             .where("previous_run_id <> current_run_id"))
+    sides = pairs.select("*", F.explode(F.array("previous_run_id", "current_run_id")).alias("run_id"))
+    active = ~F.coalesce("suppressed", F.lit(False))
+
+    def state(run: str):
+        mine = F.col("run_id") == F.col(run)
+        return (F.when(F.count_if(mine & active) > 0, "active")
+                .when(F.count_if(mine) > 0, "suppressed").otherwise("absent"))
+    return (mismatches.select("run_id", "mismatch_type", "key", "suppressed").join(sides, "run_id")
+            .groupBy("data_dir", "mismatch_type", "key", "previous_run_id", "current_run_id")
+            .agg(state("previous_run_id").alias("previous_state"),
+                 state("current_run_id").alias("current_state")))
+
+
+def waiver_outcome(mismatches: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per drop: its first and last run's status, and what became of its mismatches between
+    its last two runs. Counts are NULL where the last run ended as ERROR."""
+    runs = run_view(ledger).groupBy("data_dir").agg(
+        F.min_by("status", F.struct("started_ts", "run_id")).alias("first_status"),
+        F.max_by("status", F.struct("started_ts", "run_id")).alias("last_status"))
+    before, after = F.col("previous_state"), F.col("current_state")
+    moves = {"newly_suppressed": ("active", "suppressed"), "reactivated": ("suppressed", "active"),
+             "still_active": ("active", "active")}
+    changes = mismatch_changes(mismatches, ledger).groupBy("data_dir").agg(
+        *[F.count_if((before == a) & (after == b)).alias(name) for name, (a, b) in moves.items()])
+    zero = F.lit(0).cast("bigint")
+    return runs.join(changes, "data_dir", "left").select(
+        "data_dir", "first_status", "last_status",
+        *[F.when(F.col("last_status") != "ERROR", F.coalesce(name, zero)).alias(name) for name in moves])
+
+
 def recurring_keys(mismatches: DataFrame, min_runs: int = 3) -> DataFrame:
     """Mismatch keys seen in at least ``min_runs`` distinct runs."""
     return (mismatches.groupBy("mismatch_type", "key")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustgate.functions import rules as R
@@ -42,6 +42,49 @@ def orphan_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     return orphans(paid(payments), orders, ["data_dir"], "order_id")
 
 
+def orphan_causes(orphan_rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Say why each orphan payment found no order, and which order it probably meant.
+
+    cause is 'blank' (no reference), 'spelling' (an order of the same drop differs only in case
+    or surrounding white space), 'other_drop' (the order is staged in another drop) or
+    'unknown'. Blank references bypass the joins, as they would all meet in one task.
+    """
+    def spelled(c: str) -> Column:
+        return F.upper(F.regexp_replace(c, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+
+    rows = orphan_rows.select("data_dir", "payment_id", "order_id", spelled("order_id").alias("_spelled"))
+    no_reference = F.coalesce(F.col("_spelled") == "", F.lit(True))
+    near = (orders.groupBy("data_dir", spelled("order_id").alias("_spelled"))
+            .agg(F.min("order_id").alias("_near")))
+    anywhere = orders.select("order_id", F.lit(True).alias("_elsewhere")).distinct()
+    named = (rows.where(~no_reference).join(near, ["data_dir", "_spelled"], "left")
+             .join(anywhere, "order_id", "left"))
+    cause = (F.when(F.col("_near").isNotNull(), "spelling")
+             .when(F.col("_elsewhere"), "other_drop").otherwise("unknown"))
+    meant = F.coalesce("_near", F.when(F.col("_elsewhere"), F.col("order_id")))
+    columns = ["data_dir", "payment_id", "order_id"]
+    return (named.select(*columns, cause.alias("cause"), meant.alias("suggested_order_id"))
+            .unionByName(rows.where(no_reference).select(
+                *columns, F.lit("blank").alias("cause"),
+                F.lit(None).cast("string").alias("suggested_order_id"))))
+
+
+def revenue_restatements(payments: DataFrame) -> DataFrame:
+    """Per day and drop: the paid revenue the drop added, and all that was known by then.
+
+    A payment delivered in several drops counts once, in the least of them.
+    """
+    first = paid(payments).groupBy("payment_id").agg(
+        F.min(F.struct("data_dir", "paid_ts", "amount")).alias("p"))
+    added = first.groupBy(R.utc_date("p.paid_ts").alias("day"), F.col("p.data_dir").alias("data_dir")).agg(
+        F.sum("p.amount").cast(R.MONEY_SUM).alias("added_amount"), F.count(F.lit(1)).alias("added_count"))
+    # At most one row per drop and day is left to sum up.
+    so_far = Window.partitionBy("day").orderBy("data_dir")
+    return added.select("*", F.sum("added_amount").over(so_far).cast(R.MONEY_SUM).alias("known_amount"),
+                        F.sum("added_count").over(so_far).alias("known_count")) \
+        .select("day", "data_dir", "added_amount", "added_count", "known_amount", "known_count")
+
+
 def unpaid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """PAID staged orders that no PAID payment of the same drop refers to."""
     refs = (paid(payments).where(~R.is_blank("order_id"))

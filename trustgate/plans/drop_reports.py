@@ -138,6 +138,17 @@ def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
         "data_dir", "payment_id", "order_id", "paid_ts", "amount")
 
 
+def orphan_cause_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each orphan payment found no order, with the order it probably meant."""
+    b = batch(spark, tables_dir)
+    return reconcile.orphan_causes(b.orphans, b.orders)
+
+
+def revenue_restatement_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's paid revenue was restated as later drops arrived."""
+    return reconcile.revenue_restatements(batch(spark, tables_dir).stage_payments)
+
+
 def unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PAID orders that no PAID payment of the same drop refers to."""
     b = batch(spark, tables_dir)

@@ -35,6 +35,7 @@ from trustgate.operators.staging import within_drops
 from trustgate.plans.batch import DEFAULT_AS_OF, DEFAULT_TOLERANCE, DropBatch
 from trustgate.session import new_work_dir
 from trustgate.sources import landing
+from trustgate.sources.files import names_in
 from trustgate.sources.tables import RUN_LEDGER, SCHEMAS, Tables
 
 LEDGER = "audit/run_ledger"
@@ -293,8 +294,43 @@ class GateJob:
                              F.col("error_message").alias("error_reason"))
 
 
+class StoredHistory(Tables):
+    """A warehouse's own ledger, evidence and newest waivers, for the history reports."""
+
+    _STORED = {"run_ledger": LEDGER, "check_history": CHECKS, "metric_history": METRICS,
+               "mismatch_history": MISMATCHES}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name == "recon_exceptions":
+            found = newest_waivers(self.spark, self.root)
+        elif name in self._STORED and names_in(self.spark, _path(self.root, self._STORED[name])):
+            found = _read(self.spark, self.root, self._STORED[name], SCHEMAS[name])
+        elif name in SCHEMAS:
+            found = None
+        else:
+            raise AttributeError(name)
+        return self.spark.createDataFrame([], SCHEMAS[name]) if found is None else found
+
+
+def newest_waivers(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """The waiver version published last in a warehouse; None before the first."""
+    root = _path(warehouse, WAIVERS)
+    for version in reversed(names_in(spark, root)):
+        path = os.path.join(root, version)
+        if "_SUCCESS" in names_in(spark, path):  # a version cut short has none
+            return spark.read.schema(SCHEMAS["recon_exceptions"]).parquet(path)
+    return None
+
+
 def run_gate(spark: SparkSession, warehouse: str, tables: Tables,
              waiver_table: DataFrame | None = None, **kw) -> GateJob:
+    """Run the gate on a folder's tables.
+
+    Waivers come from ``waiver_table``, else from the newest version published in the
+    warehouse, else from the tables.
+    """
+    if waiver_table is None:
+        waiver_table = newest_waivers(spark, warehouse)
     job = GateJob(spark, warehouse, tables.orders_raw, tables.payments_raw,
                   tables.recon_exceptions if waiver_table is None else waiver_table, **kw)
     job.run()
@@ -304,7 +340,7 @@ def run_gate(spark: SparkSession, warehouse: str, tables: Tables,
 def run_gate_from_landing(spark: SparkSession, warehouse: str, landing_root: str,
                           waiver_table: DataFrame, empty_field_is_null: bool = False,
                           **kw) -> GateJob:
-    """Run the gate on CSV drops below ``landing_root`` (``orders/``, ``payments/``).
+    """Run the gate on the CSV drops or plain dataset folders below ``landing_root``.
 
     Columns are bound by header name; a drop whose file with data lines lacks
     a required column ends as ERROR ('missing_column') without staging.
@@ -355,6 +391,20 @@ def gate_rerun_with_waivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_gate(spark, warehouse, t, waiver_table=new_waivers).result()
 
 
+def waiver_cycle_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the gate, publish the requested waivers, run it again, and report what they changed.
+
+    Both runs add to one warehouse; the report reads only that warehouse's stored history.
+    """
+    t = Tables(spark, tables_dir)
+    warehouse = new_work_dir(spark, "waiver-cycle")
+    run_gate(spark, warehouse, t)
+    publish_waivers(spark, warehouse, t.recon_exceptions, t.exception_requests)
+    run_gate(spark, warehouse, t)
+    stored = StoredHistory(spark, warehouse)
+    return audit.waiver_outcome(stored.mismatch_history, stored.run_ledger)
+
+
 def staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the staging snapshots of processable drops; report counts or the fatal reason."""
     t = Tables(spark, tables_dir)

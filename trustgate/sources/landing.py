@@ -1,7 +1,9 @@
 """Landing of CSV drops: read files by header name, validate columns, write the raw layer.
 
-Layout of a landing folder: one folder per source table, partitioned by drop,
-``<root>/<table>/data_dir=<drop>/*.csv``. Files of one table may list their
+A landing folder has one of two layouts. Large drops are kept by source table and
+partitioned by drop, ``<root>/<table>/data_dir=<drop>/*.csv``. Plain datasets are folders with
+an ``orders.csv`` and a ``payments.csv``: ``<root>/<dataset>/<table>.csv``, or the root itself
+if it holds the two files. Files of one table may list their
 columns in any order and carry extra columns. Each file's header is read from
 its first line only; files sharing a header are read together with an
 all-text schema in that header's order, then columns are picked by name.
@@ -14,15 +16,17 @@ import csv
 import io
 import os
 import re
-from urllib.parse import unquote
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trustgate.functions import rules as R
+from trustgate.sources.files import file_system, names_in
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_ts", "status", "amount"]
 PAYMENT_COLUMNS = ["payment_id", "order_id", "paid_ts", "status", "amount"]
@@ -39,14 +43,9 @@ WRITE_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false", "encoding
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 def csv_files(spark: SparkSession, folder: str) -> list[str]:
     """All ``*.csv`` files below ``folder`` (recursively)."""
-    jpath, fs = _fs(spark, folder)
+    jpath, fs = file_system(spark, folder)
     if not fs.exists(jpath):
         return []
     files, it = [], fs.listFiles(jpath, True)
@@ -59,7 +58,7 @@ def csv_files(spark: SparkSession, folder: str) -> list[str]:
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """Column names on the first line of a CSV file; reads only that line."""
-    jpath, fs = _fs(spark, path)
+    jpath, fs = file_system(spark, path)
     jio = spark._jvm.java.io
     reader = jio.BufferedReader(jio.InputStreamReader(fs.open(jpath), "UTF-8"))
     try:
@@ -72,13 +71,53 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def headers(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
-    return {f: read_header(spark, f) for f in files}
+    """Each file's column names. Files are opened side by side, as each one costs a round trip."""
+    with ThreadPoolExecutor(32) as pool:
+        return dict(zip(files, pool.map(lambda f: read_header(spark, f), files), strict=True))
+
+
+def is_plain(spark: SparkSession, root: str) -> bool:
+    """Whether a landing folder holds plain datasets instead of one folder per table."""
+    return not set(REQUIRED) & set(names_in(spark, root))
+
+
+def _root_path(spark: SparkSession, root: str) -> str:
+    jpath, fs = file_system(spark, root)
+    return fs.makeQualified(jpath).toUri().getPath().rstrip("/")
+
 
+def table_files(spark: SparkSession, root: str, table: str) -> dict[str, str | None]:
+    """The CSV files of a table in a landing folder, each with the drop it belongs to."""
+    if not is_plain(spark, root):
+        files = csv_files(spark, os.path.join(root, table))
+        found = {f: re.search(r"data_dir=([^/]+)/", f) for f in files}
+        return {f: unquote(drop.group(1)) if drop else None for f, drop in found.items()}
+    top = _root_path(spark, root)
+    files = [f for f in csv_files(spark, root) if f.endswith(f"/{table}.csv")]
+    return {f: f.partition(f"{top}/")[2].rpartition("/")[0] or os.path.basename(top) for f in files}
 
-def read_by_header(spark: SparkSession, root: str, files: Sequence[str],
+
+def drop_column(spark: SparkSession, root: str) -> Column:
+    """The drop of a row read from a landing folder."""
+    if not is_plain(spark, root):
+        return F.col("data_dir")
+    top = _root_path(spark, root)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring(path, F.locate(f"{top}/", path) + len(top) + 1, F.length(path))
+    dataset = F.regexp_replace(below, "/?[^/]*$", "")
+    return F.when(dataset == "", F.lit(os.path.basename(top))).otherwise(dataset)
+
+
+def _fields(line: Column) -> Column:
+    """How many fields a CSV line has; commas within quotes don't count."""
+    bare = F.regexp_replace(line, '"[^"]*"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+
+
+def read_by_header(spark: SparkSession, root: str, table: str, found: dict[str, list[str]],
                    columns: Sequence[str], empty_field_is_null: bool = False,
                    multi_line: bool = True) -> DataFrame:
-    """Rows of ``files`` with ``columns`` picked by header name, plus ``data_dir``
+    """Rows of a table's files with ``columns`` picked by header name, plus ``data_dir``
     and ``ingested_at`` (the file's modification time, when it landed).
 
     An unquoted empty field reads as '' by default; with ``empty_field_is_null``
@@ -86,12 +125,14 @@ def read_by_header(spark: SparkSession, root: str, files: Sequence[str],
     NULL and '' apart for files written that way. Files missing a column give
     NULL for it; validate first to reject them. A row with fewer fields than the
     header reads its unset fields as NULL, and further fields are left out.
+    ``found`` gives each file's header.
     ``multi_line`` allows line breaks within quotes; without them, turn it off so
     that large files are split between tasks.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f, h in headers(spark, files).items():
+    for f, h in found.items():
         groups[tuple(h)].append(f)
+    plain, drop = is_plain(spark, root), drop_column(spark, root)
     out = None
     for header, group in sorted(groups.items()):
         if not header:
@@ -99,8 +140,11 @@ def read_by_header(spark: SparkSession, root: str, files: Sequence[str],
         unique = len(set(header)) == len(header) and "data_dir" not in header and all(header)
         names = list(header) if unique else [f"_c{i}" for i in range(len(header))]
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        schema = schema.add("_ragged", T.StringType()).add("data_dir", T.StringType())
-        df = (spark.read.options(**CSV_OPTIONS).option("basePath", root)
+        schema = schema.add("_ragged", T.StringType())
+        if not plain:
+            schema = schema.add("data_dir", T.StringType())
+        df = (spark.read.options(**CSV_OPTIONS)
+              .option("basePath", root if plain else os.path.join(root, table))
               .option("multiLine", multi_line).schema(schema).csv(group))
         named = {h: names[i] for i, h in reversed(list(enumerate(header)))}
 
@@ -108,9 +152,9 @@ def read_by_header(spark: SparkSession, root: str, files: Sequence[str],
             if c not in named:
                 return F.lit(None).cast("string")
             value = F.col(f"`{named[c]}`")
-            return value if empty_field_is_null else F.coalesce(
-                value, F.when(F.col("_ragged").isNull(), F.lit("")))
-        df = df.select("data_dir", *[pick(c).alias(c) for c in columns],
+            present = F.col("_ragged").isNull() | (_fields(F.col("_ragged")) > names.index(named[c]))
+            return value if empty_field_is_null else F.coalesce(value, F.when(present, F.lit("")))
+        df = df.select(drop.alias("data_dir"), *[pick(c).alias(c) for c in columns],
                        F.col("_metadata.file_modification_time").alias("ingested_at"))
         out = df if out is None else out.unionByName(df)
     if out is None:
@@ -128,33 +172,37 @@ def write_csv_drops(df: DataFrame, folder: str, columns: Sequence[str]) -> None:
        .partitionBy("data_dir").csv(folder))
 
 
-def data_lines(spark: SparkSession, root: str, files: Sequence[str]) -> DataFrame:
+def data_lines(spark: SparkSession, root: str, table: str, files: Sequence[str]) -> DataFrame:
     """Non-blank lines after the header per file: (file name, data_dir, lines)."""
     if not files:
         return spark.createDataFrame([], "file string, data_dir string, lines bigint")
-    text = spark.read.option("basePath", root).text(list(files))
-    return (text.select(F.col("_metadata.file_name").alias("file"), "data_dir", "value")
+    text = spark.read.option("basePath", root if is_plain(spark, root) else os.path.join(root, table)) \
+        .text(list(files))
+    return (text.select(F.col("_metadata.file_name").alias("file"),
+                        drop_column(spark, root).alias("data_dir"), "value")
             .groupBy("file", "data_dir")
             .agg((F.count_if(F.trim("value") != "") - 1).alias("lines")))
 
 
 def missing_columns(spark: SparkSession, root: str,
-                    required: dict[str, Sequence[str]] = REQUIRED) -> DataFrame:
+                    found: dict[str, dict[str, list[str]]] | None = None) -> DataFrame:
     """Per drop, required columns absent from a file with data lines, as 'file.column'.
 
-    Tables are listed in ``required`` order and columns in their required order.
+    Tables and columns are listed in their required order. Only files that lack a column
+    are searched for data lines. ``found`` gives the headers of each table's files, if known.
     """
     rows, lines = [], None
-    for rank, (table, cols) in enumerate(required.items()):
-        folder = os.path.join(root, table)
-        files = csv_files(spark, folder)
-        for f, h in headers(spark, files).items():
+    for rank, (table, cols) in enumerate(REQUIRED.items()):
+        drops = table_files(spark, root, table)
+        short = set()
+        for f, h in (found[table] if found else headers(spark, list(drops))).items():
             for i, c in enumerate(cols):
                 if c not in h:
-                    rows.append((os.path.basename(f), _drop_of(f), table, rank, i, f"{table}.{c}"))
-        counted = data_lines(spark, folder, files).withColumn("tbl", F.lit(table))
+                    short.add(f)
+                    rows.append((os.path.basename(f), drops[f], table, rank, i, f"{table}.{c}"))
+        counted = data_lines(spark, root, table, sorted(short)).withColumn("tbl", F.lit(table))
         lines = counted if lines is None else lines.unionByName(counted)
-    present = lines.groupBy("data_dir").agg(F.count(F.lit(1)).alias("_files"))
+    present = landed_drops(spark, root)
     gaps = spark.createDataFrame(rows, "file string, data_dir string, tbl string, t int, c int, missing string")
     gaps = (gaps.join(lines.where(F.col("lines") > 0), ["file", "data_dir", "tbl"])
             .groupBy("data_dir").agg(F.array_sort(F.collect_set(F.struct("t", "c", "missing")))
@@ -165,12 +213,14 @@ def missing_columns(spark: SparkSession, root: str,
                     (joined == F.lit("")).alias("ok")))
 
 
-def land(spark: SparkSession, root: str, table: str, empty_field_is_null: bool = False
-         ) -> DataFrame:
-    """A landed table's lines by header name, with ``data_dir`` from the folder."""
-    files = csv_files(spark, os.path.join(root, table))
-    return read_by_header(spark, os.path.join(root, table), files, REQUIRED[table],
-                          empty_field_is_null)
+def land(spark: SparkSession, root: str, table: str, empty_field_is_null: bool = False,
+         found: dict[str, list[str]] | None = None) -> DataFrame:
+    """A landed table's lines by header name, with ``data_dir`` from the folder.
+
+    ``found`` gives the headers of the table's files, if known.
+    """
+    found = headers(spark, list(table_files(spark, root, table))) if found is None else found
+    return read_by_header(spark, root, table, found, REQUIRED[table], empty_field_is_null)
 
 
 def landing_summary(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -199,18 +249,11 @@ def write_raw_layer(df: DataFrame, table: str, folder: str) -> None:
           .partitionBy("data_dir").parquet(folder))
 
 
-def _drop_of(path: str) -> str | None:
-    """The drop that a landed file's folder names."""
-    found = re.search(r"data_dir=([^/]+)/", path)
-    return unquote(found.group(1)) if found else None
-
-
 def landed_drops(spark: SparkSession, root: str) -> DataFrame:
     """Every drop with a landed file, header-only files included (one row per drop)."""
     names = set()
     for table in REQUIRED:
-        for f in csv_files(spark, os.path.join(root, table)):
-            names.add(_drop_of(f))
+        names.update(table_files(spark, root, table).values())
     names.discard(None)
     return spark.createDataFrame([(n,) for n in sorted(names)], "data_dir string")
 
@@ -222,11 +265,12 @@ def landed_tables(spark: SparkSession, root: str, empty_field_is_null: bool = Fa
     The first two have the raw tables' columns; drops listed in the third
     cannot be processed and end as ERROR without staging.
     """
-    orders = land(spark, root, "orders", empty_field_is_null).select(
+    found = {table: headers(spark, list(table_files(spark, root, table))) for table in REQUIRED}
+    orders = land(spark, root, "orders", empty_field_is_null, found["orders"]).select(
         *ORDER_COLUMNS, "data_dir", "ingested_at")
-    payments = land(spark, root, "payments", empty_field_is_null).select(
+    payments = land(spark, root, "payments", empty_field_is_null, found["payments"]).select(
         *PAYMENT_COLUMNS, "data_dir", "ingested_at")
-    missing = missing_columns(spark, root).where(~F.col("ok")).select(
+    missing = missing_columns(spark, root, found).where(~F.col("ok")).select(
         "data_dir", F.lit("missing_column").alias("reason"),
         F.size(F.split("missing_columns", ",")).cast("bigint").alias("bad_lines"))
     return orders, payments, missing

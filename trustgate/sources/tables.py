@@ -73,3 +73,8 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """``source`` itself if it is already an opened set of tables, else the tables of that folder."""
+    return source if isinstance(source, Tables) else Tables(spark, source)

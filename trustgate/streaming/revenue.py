@@ -1,71 +1,22 @@
-"""Daily paid revenue maintained from the payment stream in Spark's state store.
-
-Each payment id keeps its counting line (the first delivery) as streaming
-state. Only the keys present in a micro-batch are read and updated, so the
-work per batch grows with the batch, not with the history. When a key's
-counting line changes, the operator emits a correction: the old line's day
-and amount are withdrawn and the new line's are added. The corrections are
-summed per day into a small versioned daily table after every batch.
+"""Daily paid revenue kept up to date from the payment stream.
+
+Each payment counts once, by its first delivery. When a batch brings a payment's first or
+an earlier delivery, the old line's amount is taken from its day and the new line's is added. These
+corrections are summed per day into a small versioned table after every batch.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trustgate.functions import rules as R
-from trustgate.session import ship_package
-from trustgate.streaming.jobs import counted_payments
-from trustgate.streaming.state import _fs_list
-
-STATE_SCHEMA = "ingested_us long, data_dir string, amount_text string, day date, amount string"
-DELTA_SCHEMA = "day date, paid_amount decimal(28,6), paid_count long"
-
-
-def _rank_key(row: tuple) -> tuple:
-    return row[0], row[1]
-
-
-def _first_delivery(rows: list[tuple]) -> tuple:
-    """Earliest landed line; ties: least drop, then greatest amount text (NULL lowest)."""
-    by_amount = sorted(rows, key=lambda r: (r[2] is not None, r[2] or ""), reverse=True)
-    return min(by_amount, key=_rank_key)
-
+from trustgate.sources.files import mark, names_in
+from trustgate.streaming.jobs import counted_payments, payment_state, run_stream
 
-def _corrections(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = []
-    for pdf in batches:
-        for ing, dd, text, day, amount in zip(pdf["ingested_us"], pdf["data_dir"],
-                                              pdf["amount_text"], pdf["day"], pdf["amount"]):
-            rows.append((int(ing), dd, None if pd.isna(text) else text, day, str(amount)))
-    old = state.get if state.exists else None
-    best = _first_delivery(rows + ([tuple(old)] if old is not None else []))
-    if old is not None and tuple(old) == best:
-        return
-    out = []
-    if old is not None:
-        out.append((old[3], -Decimal(old[4]), -1))
-    out.append((best[3], Decimal(best[4]), 1))
-    state.update(best)
-    yield pd.DataFrame(out, columns=["day", "paid_amount", "paid_count"])
-
-
-def revenue_corrections(lines: DataFrame) -> DataFrame:
-    """Stream of (day, amount, count) corrections from counted payment lines."""
-    counted = counted_payments(lines).select(
-        "payment_id", F.unix_micros("ingested_at").alias("ingested_us"), "data_dir",
-        "amount_text", R.utc_date("paid_ts").alias("day"),
-        F.col("amount").cast("string").alias("amount"))
-    return counted.groupBy("payment_id").applyInPandasWithState(
-        _corrections, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+DAILY_SCHEMA = "day date, paid_amount decimal(28,6), paid_count long"
 
 
 class DailyTable:
@@ -80,44 +31,41 @@ class DailyTable:
         self.root = root
 
     def committed(self) -> list[int]:
-        names = _fs_list(self.spark, os.path.join(self.root, "_commits"))
+        names = names_in(self.spark, os.path.join(self.root, "_commits"))
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
 
     def latest(self) -> DataFrame:
         done = self.committed()
         if not done:
-            return self.spark.createDataFrame([], DELTA_SCHEMA)
-        return self.spark.read.schema(DELTA_SCHEMA).parquet(
-            os.path.join(self.root, f"batch={done[-1]}"))
+            return self.spark.createDataFrame([], DAILY_SCHEMA)
+        return self.spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(self.root, f"batch={done[-1]}"))
 
     def apply(self, corrections: DataFrame, batch_id: int) -> None:
-        done = self.committed()
-        if batch_id in done:
+        """Add corrections (the table's columns) as version ``batch_id``."""
+        if batch_id in self.committed():
             return
-        prev = [b for b in done if b < batch_id]
-        base = (self.spark.read.schema(DELTA_SCHEMA).parquet(
-            os.path.join(self.root, f"batch={prev[-1]}")) if prev
-            else self.spark.createDataFrame([], DELTA_SCHEMA))
-        merged = (base.unionByName(corrections).groupBy("day")
-                  .agg(F.sum("paid_amount").cast("decimal(28,6)").alias("paid_amount"),
+        merged = (self.latest().unionByName(corrections).groupBy("day")
+                  .agg(F.sum("paid_amount").cast(R.MONEY_SUM).alias("paid_amount"),
                        F.sum("paid_count").alias("paid_count"))
                   .where(F.col("paid_count") != 0))
         merged.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id}"))
-        self.spark.createDataFrame([(batch_id, dt.datetime.now(dt.timezone.utc))],
-                                   "batch_id long, committed_at timestamp") \
-            .write.mode("overwrite").parquet(os.path.join(self.root, "_commits",
-                                                          f"batch={batch_id}"))
+        mark(self.spark, os.path.join(self.root, "_commits", f"batch={batch_id}"))
+
+
+def corrections(changes: DataFrame) -> DataFrame:
+    """What changed counting lines (``sign`` 1 for new, -1 for old ones) add to each day."""
+    return changes.groupBy(R.utc_date("paid_ts").alias("day")).agg(
+        F.sum(F.col("amount") * F.col("sign")).cast(R.MONEY_SUM).alias("paid_amount"),
+        F.sum("sign").alias("paid_count"))
 
 
 def maintain_daily_revenue(lines: DataFrame, root: str, checkpoint: str) -> DailyTable:
     """Run the revenue stream over all available input; return the daily table."""
-    ship_package(lines.sparkSession)
-    table = DailyTable(lines.sparkSession, root)
-    q = (revenue_corrections(lines).writeStream
-         .foreachBatch(lambda df, batch_id: table.apply(df, batch_id))
-         .outputMode("append").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    spark = lines.sparkSession
+    payments = payment_state(spark, os.path.join(root, "payments"))
+    table = DailyTable(spark, os.path.join(root, "daily"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        payments.upsert(batch, batch_id, lambda changes: table.apply(corrections(changes), batch_id))
+    run_stream(counted_payments(lines).writeStream.foreachBatch(update), checkpoint)
     return table

@@ -19,17 +19,10 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trustgate.operators.staging import latest_per_key
-
-
-def _fs_list(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(path)]
+from trustgate.sources.files import mark, names_in
 
 
 def _ids(names: list[str], prefix: str) -> list[int]:
@@ -51,39 +44,58 @@ class KeyedState:
         self.compact_every = compact_every
 
     def committed(self) -> list[int]:
-        return _ids(_fs_list(self.spark, os.path.join(self.root, "_commits")), "batch=")
+        return _ids(names_in(self.spark, os.path.join(self.root, "_commits")), "batch=")
 
     def _compactions(self) -> list[int]:
-        return _ids(_fs_list(self.spark, os.path.join(self.root, "_compacted")), "upto=")
+        return _ids(names_in(self.spark, os.path.join(self.root, "_compacted")), "upto=")
 
     def _path(self, kind: str, n: int, prefix: str = "batch=") -> str:
         return os.path.join(self.root, kind, f"{prefix}{n}")
 
-    def latest(self) -> DataFrame | None:
-        """Current best row per key, or None before the first committed batch."""
+    def _log(self) -> DataFrame | None:
+        """All committed rows, or None before the first committed batch."""
         done = self.committed()
         if not done:
             return None
         folded = self._compactions()
-        paths = []
-        if folded:
-            paths.append(self._path("snapshot", folded[-1], "upto="))
+        paths = [self._path("snapshot", folded[-1], "upto=")] if folded else []
         paths += [self._path("log", b) for b in done if not folded or b > folded[-1]]
-        return latest_per_key(self.spark.read.parquet(*paths), self.keys, self.order())
+        return self.spark.read.parquet(*paths)
+
+    def latest(self) -> DataFrame | None:
+        """Current best row per key, or None before the first committed batch."""
+        log = self._log()
+        return None if log is None else latest_per_key(log, self.keys, self.order())
+
+    def _changes(self, winners: DataFrame) -> DataFrame:
+        """The best rows of the keys in ``winners``: new ones with sign 1, earlier ones with -1."""
+        log = self._log()
+        if log is None:
+            return winners.withColumn("sign", F.lit(1))
+        old = latest_per_key(log.join(winners.select(*self.keys), self.keys, "left_semi"),
+                             self.keys, self.order())
+        new = latest_per_key(old.unionByName(winners), self.keys, self.order())
+        return new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
 
     def view(self) -> DataFrame | None:
         """``derive`` applied to the current state."""
         state = self.latest()
         return None if state is None or self.derive is None else self.derive(state)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch's winners; safe to call again with the same batch id."""
+    def upsert(self, rows: DataFrame, batch_id: int,
+               react: Callable[[DataFrame], None] | None = None) -> None:
+        """Append one micro-batch's winners; safe to call again with the same batch id.
+
+        ``react`` gets the changes to the best rows before they are committed, to keep a
+        derived table up to date. After a failure it may be called again for the batch.
+        """
         if batch_id in self.committed():
             return
         winners = latest_per_key(rows, self.keys, self.order())
         winners.write.mode("overwrite").parquet(self._path("log", batch_id))
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
-        marker.write.mode("overwrite").parquet(self._path("_commits", batch_id))
+        if react:
+            react(self._changes(self.spark.read.schema(winners.schema).parquet(self._path("log", batch_id))))
+        mark(self.spark, self._path("_commits", batch_id))
         folded = self._compactions()
         pending = [b for b in self.committed() if not folded or b > folded[-1]]
         if len(pending) >= self.compact_every:
@@ -95,5 +107,4 @@ class KeyedState:
         if not done or (self._compactions() and self._compactions()[-1] >= done[-1]):
             return
         self.latest().write.mode("overwrite").parquet(self._path("snapshot", done[-1], "upto="))
-        marker = self.spark.createDataFrame([(done[-1],)], "upto long")
-        marker.write.mode("overwrite").parquet(self._path("_compacted", done[-1], "upto="))
+        mark(self.spark, self._path("_compacted", done[-1], "upto="))
