@@ -7,8 +7,8 @@ suffixes have a picked place at the same distance from their start. These few
 samples are ranked first, and only suffixes that begin shortly before a sample
 with an equal elsewhere can tie with another one and are sorted at all.
 
-Suffixes and samples are compared by their hashes; each bucket holds a share of the
-hash range, so memory is bounded by the number of buckets.
+Suffixes and samples are compared by their hashes. A bucket holds those of a share of the hash
+range and about ``BUCKET_BYTES`` of text, and sorts them a part at a time, so memory is bounded.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ PERIOD = 73
 SAMPLE = LENGTH - PERIOD + 1  # bytes of a sample, all within any suffix that it is picked for
 # Bytes of each hash that are sent. A false tie of samples only costs time, one of suffixes counts.
 SAMPLE_HASH, SUFFIX_HASH = 4, 7
+BUCKET_BYTES = 96 << 20  # text whose samples or suffixes meet in one bucket
+SORTED_PARTS = 16  # parts in which a bucket is sorted
+FLUSH = 500_000  # hashes that a task collects before it sends them
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -110,11 +113,20 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
 
 
-def _unpack(table: pa.Table, width: int):
-    docs, texts, counts, hashes = (b"".join(table[n].to_pylist())
+def _unpack(table: pa.Table):
+    docs, texts, counts, hashes = (b"".join(value.as_buffer() for value in table[n])
                                    for n in ("docs", "texts", "counts", "hashes"))
     return (np.frombuffer(docs, np.int64), np.frombuffer(texts, np.int64),
-            np.frombuffer(counts, np.int32), _long(hashes, width))
+            np.frombuffer(counts, np.int32), hashes)
+
+
+def _parts(hashes: np.ndarray, counts: np.ndarray):
+    """Yield the places of a part of the hashes at a time, equal ones together, with their owners."""
+    part_of = hashes.view(np.uint8)[::hashes.itemsize] % SORTED_PARTS
+    ends = np.cumsum(counts)
+    for part in range(SORTED_PARTS):
+        places = np.flatnonzero(part_of == part)
+        yield places, np.searchsorted(ends, places, "right")
 
 
 _PARTS = "array<struct<bucket:int,data:binary>>"
@@ -156,7 +168,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     ship_package(spark)
-    buckets = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4, -(-size // BUCKET_BYTES))
     # A document's rank is its doc_id; without one it comes last, and ties go by text.
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     rows = documents.select("doc_id", rank.alias("rank"), F.xxhash64("text").alias("text_id"), "text")
@@ -169,26 +182,31 @@ def find_repeats(documents: DataFrame) -> DataFrame:
                 if text_id not in sent:  # copies within a task go once
                     sent.add(text_id)
                     packer.add(0, text_id, _samples(_bytes(text.as_py()))[1])
-                    if packer.size > 2_000_000:
+                    if packer.size > FLUSH:
                         yield packer.flush()
         if packer.size:
             yield packer.flush()
 
     def rank_samples(table: pa.Table) -> pa.Table:
         """Keep the samples of a bucket that stand at two places or in two texts."""
-        _, texts, counts, hashes = _unpack(table, SAMPLE_HASH)
-        owner = np.repeat(np.arange(len(texts)), counts)
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        left, right = owner[order][:-1], owner[order][1:]
-        # The same text from two tasks doesn't count as two.
-        pair = same & ((left == right) | (texts[left] != texts[right]))
-        tied = np.isin(hashes, np.unique(hashes[order[1:][pair]]))
-        ends = np.concatenate(([0], np.cumsum(tied)))[np.concatenate(([0], np.cumsum(counts)))]
-        kept = hashes[tied]
+        _, texts, counts, hashes = _unpack(table)
+        hashes = np.frombuffer(hashes, np.uint32)  # SAMPLE_HASH bytes each
+        tied = np.zeros(len(hashes), bool)
+        for places, owner in _parts(hashes, counts):
+            order = np.argsort(hashes[places], kind="stable")
+            places, owner = places[order], owner[order]
+            same = hashes[places[1:]] == hashes[places[:-1]]
+            left, right = owner[:-1], owner[1:]
+            # The same text from two tasks doesn't count as two.
+            pair = same & ((left == right) | (texts[left] != texts[right]))
+            group = np.cumsum(np.concatenate(([False], ~same)))[:len(places)]
+            tied[places] = np.bincount(group[1:][pair], minlength=len(places) + 1)[group] > 0
+        places = np.flatnonzero(tied)
+        kept = hashes[places]
+        ends = np.searchsorted(places, np.concatenate(([0], np.cumsum(counts))))
         some = np.flatnonzero(np.diff(ends))
         return _reply(table["bucket"][0].as_py(), texts[some],
-                      [_short(kept[ends[i]:ends[i + 1]], SAMPLE_HASH) for i in some], buckets)
+                      [kept[ends[i]:ends[i + 1]].tobytes() for i in some], buckets)
 
     shared = checkpointed(
         rows.select("text_id", "text").mapInArrow(send_samples, _PACKED)
@@ -211,22 +229,23 @@ def find_repeats(documents: DataFrame) -> DataFrame:
                 last = doc, text_id
                 own = _long(b"".join(own.as_py()), SAMPLE_HASH)
                 packer.add(doc, text_id, _suffixes(_bytes(text.as_py()), own)[1])
-                if packer.size > 2_000_000:
+                if packer.size > FLUSH:
                     yield packer.flush()
         if packer.size:
             yield packer.flush()
 
     def sort_suffixes(table: pa.Table) -> pa.Table:
         """Sort a bucket's suffixes; mark all that have an equal one before them."""
-        docs, texts, counts, hashes = _unpack(table, SUFFIX_HASH)
+        docs, texts, counts, hashes = _unpack(table)
+        hashes = _long(hashes, SUFFIX_HASH)
         place = np.empty(len(docs), np.int64)
         place[np.lexsort((texts, docs))] = np.arange(len(docs))
-        owner = np.repeat(np.arange(len(docs)), counts)
-        order = np.lexsort((place[owner], hashes))  # stable: by start within a document
         later = np.zeros(len(hashes), bool)
-        later[order[1:]] = hashes[order][1:] == hashes[order][:-1]
+        for places, owner in _parts(hashes, counts):
+            places = places[np.lexsort((place[owner], hashes[places]))]  # stable: by start within a document
+            later[places[1:]] = hashes[places[1:]] == hashes[places[:-1]]
         ends = np.concatenate(([0], np.cumsum(counts)))
-        some = np.flatnonzero(np.bincount(owner[later], minlength=len(docs)))
+        some = np.flatnonzero(np.diff(np.searchsorted(np.flatnonzero(later), ends)))
         return _reply(table["bucket"][0].as_py(), texts[some],
                       [np.packbits(later[ends[i]:ends[i + 1]]).tobytes() for i in some], buckets)
 
