@@ -2,7 +2,7 @@
 
 A text is searched for credentials, then everything in it that looks encoded (URL
 escapes, Unicode escapes, base64, compressed bytes) is unwrapped and searched again,
-layer by layer, until nothing new appears. A layer seen before is not
+layer by layer, until nothing new appears. A layer seen before in the same place is not
 opened twice. Findings in an inner layer are mapped back to the characters of the
 outer text that carry them.
 """
@@ -138,15 +138,16 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
 def all_secrets(text: str) -> list[tuple[int, int, int]]:
     """Find secrets in a text and in every layer encoded within it, ordered, each span once."""
     places = range(len(text) + 1)
-    work, seen, found = [Layer(text, places[:-1], places[1:])], {text}, set()
+    work, seen, found = [Layer(text, places[:-1], places[1:])], set(), set()
     while work:
         layer = work.pop()
         found.update((layer.starts[start], kind, layer.ends[end - 1])
                      for start, kind, end in base_secrets(layer.text))
         for unwrap in (_unescaped, _decoded):
             for inner in unwrap(layer):
-                if inner.text not in seen:
-                    seen.add(inner.text)
+                place = inner.text, inner.starts[0], inner.ends[-1]
+                if place not in seen:
+                    seen.add(place)
                     work.append(inner)
     return sorted(found)
 
