@@ -37,6 +37,16 @@ def test_quality_and_toxicity(spark, data_root):
     assert _auc(queries.document_toxicity(spark, folder), labels, "toxic") > 0.95
 
 
+def test_every_word_has_its_own_counts(spark):
+    rows = spark.range(2000).select(
+        F.array_join(F.transform(F.sequence(F.lit(0), F.lit(399)), lambda i: F.concat(
+            F.lit("w"), (F.col("id") * 400 + i).cast("string"))), " ").alias("text"),
+        F.col("id").alias("key"), (F.col("id") % 2).cast("int").alias("label"))
+    counts = toxicity.count_words(toxicity.document_words(rows))
+    assert counts.count() == 800_000
+    assert counts.where("shared <> 1 or ordinary + toxic <> 1").count() == 0
+
+
 def test_classifiers_without_labels_or_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for score in (quality.score_quality, toxicity.score_toxicity):
