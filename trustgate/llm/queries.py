@@ -5,18 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trustgate.llm import (
     decontaminate,
     fingerprints,
+    hard_negatives,
     language,
     near_duplicates,
+    odd_sketches,
     quality,
     repeated_text,
     secret_scan,
     subwords,
     surrogates,
     toxicity,
+    whitening,
 )
 
 
@@ -81,3 +85,25 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity."""
     return toxicity.score_toxicity(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find hard negatives for every hundredth embedding.
+
+    A seventh of the labels is moved on by one first, as if they were mislabelled: negatives that
+    look like positives are then not rare.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(
+        _table(spark, tables_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten all embeddings to four uncorrelated components."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").cast("long"))
+
+
+def sketched_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share 85 percent of their three-word shingles; mark the one to keep."""
+    return odd_sketches.sketched_duplicates(_table(spark, tables_dir, "documents"))
