@@ -169,13 +169,38 @@ def compare_group(labels: np.ndarray, minor: np.ndarray, sketches: np.ndarray,
     return found
 
 
+def spanning_forest(edges: DataFrame) -> DataFrame:
+    """Leave out edges (a, b) whose ends other edges of the same task connect already."""
+    def rows(batches):
+        parent, kept = {}, ([], [])
+
+        def top(node: int) -> int:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                first, second = top(a), top(b)
+                if first != second:
+                    parent[first] = second
+                    kept[0].append(a)
+                    kept[1].append(b)
+        yield pa.RecordBatch.from_arrays([pa.array(k, pa.int64()) for k in kept], ["a", "b"])
+
+    return edges.select("a", "b").mapInArrow(rows, "a long, b long")
+
+
 def _links_within_groups(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare candidates that share a band but no label; return links between labels."""
     members = members.join(labels, "set_id")
     lows = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
         .where("low <> high").select("band", "low")
     open_sets = checkpointed(members.join(lows, "band").select("set_id", "label", "low").distinct())
-    groups = connected_components(open_sets.select(F.col("label").alias("a"), F.col("low").alias("b")).distinct())
+    # A set shares each of its bands with others; one connection to a group is enough.
+    groups = connected_components(spanning_forest(open_sets.repartition("set_id").select(
+        F.col("label").alias("a"), F.col("low").alias("b"))))
     placed = (open_sets.select("set_id", "label").distinct()
               .join(groups.select(F.col("node").alias("label"), F.col("component").alias("part")), "label")
               .join(sets.select("set_id", "size"), "set_id"))
