@@ -7,6 +7,7 @@ import datetime as dt
 from trustgate.plans.batch import DropBatch
 from trustgate.sources.tables import ORDERS_RAW, PAYMENTS_RAW, RECON_EXCEPTIONS
 
+AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 LANDED = dt.datetime(2026, 1, 2, 3, 0, tzinfo=dt.timezone.utc)
 
 
@@ -27,9 +28,9 @@ def waivers(spark, rows):
                                  RECON_EXCEPTIONS)
 
 
-def batch(spark, order_rows, payment_rows, waiver_rows=(), **kw):
+def batch(spark, order_rows, payment_rows, waiver_rows=(), as_of=AS_OF, **kw):
     return DropBatch(orders(spark, order_rows), payments(spark, payment_rows),
-                     waivers(spark, list(waiver_rows)), **kw)
+                     waivers(spark, list(waiver_rows)), as_of=as_of, **kw)
 
 
 # The two small datasets of the gate's documented scenarios: a consistent one

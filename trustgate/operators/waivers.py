@@ -39,24 +39,40 @@ def apply_waivers(mismatches: DataFrame, waivers: DataFrame, as_of: datetime | s
     return j.withColumn("suppressed", F.col("exception_ticket_id").isNotNull())
 
 
-def upsert_waivers(current: DataFrame, requests: DataFrame) -> DataFrame:
-    """Merge waiver requests into the waiver table.
+def contributions(current: DataFrame | None, requests: DataFrame) -> DataFrame:
+    """What waivers in force and requests say about each waiver, for ``merge_contributions``.
 
-    Requests apply in ``requested_at`` order (ties: greatest expiry, ticket,
-    reason), so the last one gives expiry, ticket and reason. An existing
-    waiver keeps its ``created_ts``; a new key takes its first request's time.
+    Waivers in force have no ``requested_at``, so any request outweighs them.
+    """
+    by = F.col("requested_by") if "requested_by" in requests.columns else F.lit(None).cast("string")
+    last = F.max(F.struct("requested_at", "expires_at", "ticket_id", "reason", by.alias("published_by")))
+    asked = requests.groupBy(*WAIVER_KEY).agg(last.alias("_last"), F.min("requested_at").alias("created_ts")) \
+        .select(*WAIVER_KEY, "_last.*", "created_ts")
+    if current is None:
+        return asked
+    return asked.unionByName(one_per_key(current).select(
+        *WAIVER_KEY, F.lit(None).cast("timestamp").alias("requested_at"), "expires_at", "ticket_id", "reason",
+        F.lit(None).cast("string").alias("published_by"), "created_ts"))
+
+
+def merge_contributions(rows: DataFrame) -> DataFrame:
+    """The waiver table that follows from contributions, plus ``published_by``.
+
+    The last request (ties: greatest expiry, ticket, reason) gives expiry, ticket and reason. A waiver
+    keeps its ``created_ts``; a new one takes its first request's time. The result is
+    the same in whatever order and however often the contributions were made.
     """
-    last = F.max(F.struct("requested_at", "expires_at", "ticket_id", "reason")).alias("_last")
-    req = (requests.groupBy(*WAIVER_KEY)
-           .agg(last, F.min("requested_at").alias("_first_requested")))
-    cur = one_per_key(current)
-    j = cur.join(req, WAIVER_KEY, "full")
-    return j.select(
-        *WAIVER_KEY,
-        F.coalesce("_last.expires_at", "expires_at").alias("expires_at"),
-        F.coalesce("_last.ticket_id", "ticket_id").alias("ticket_id"),
-        F.coalesce("_last.reason", "reason").alias("reason"),
-        F.coalesce("created_ts", "_first_requested").alias("created_ts"))
+    last = F.max(F.struct("requested_at", "expires_at", "ticket_id", "reason", "published_by"))
+    in_force = F.when(F.col("requested_at").isNull(), F.col("created_ts"))
+    merged = rows.groupBy(*WAIVER_KEY).agg(
+        last.alias("_last"), F.coalesce(F.min(in_force), F.min("created_ts")).alias("created_ts"))
+    return merged.select(*WAIVER_KEY, "_last.expires_at", "_last.ticket_id", "_last.reason", "created_ts",
+                         "_last.published_by")
+
+
+def upsert_waivers(current: DataFrame, requests: DataFrame) -> DataFrame:
+    """Merge waiver requests into the waiver table."""
+    return merge_contributions(contributions(current, requests)).drop("published_by")
 
 
 def validate_waivers(waivers: DataFrame) -> DataFrame:

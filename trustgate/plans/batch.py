@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustgate.operators import checks, constraints, reconcile, staging, waivers
-from trustgate.session import checkpointed
+from trustgate.session import checkpointed, new_work_dir
 from trustgate.sources.tables import Tables
 
-# Evaluation instant and tolerance of a standard gate run.
-DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
+# Reports over stored tables judge waivers at the end of the period that the tables cover.
+REPORT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 DEFAULT_TOLERANCE = Decimal("0")
 
 
@@ -29,14 +29,15 @@ class DropBatch:
 
     def __init__(self, orders_raw: DataFrame, payments_raw: DataFrame,
                  waiver_table: DataFrame | None = None,
-                 as_of: datetime = DEFAULT_AS_OF, tolerance: Decimal = DEFAULT_TOLERANCE,
+                 as_of: datetime | None = None, tolerance: Decimal = DEFAULT_TOLERANCE,
                  known_drops: DataFrame | None = None):
-        """``known_drops`` lists drops that exist even without lines (header-only files)."""
+        """``as_of`` is the instant at which waivers must be live, by default now.
+        ``known_drops`` lists drops that exist even without lines (header-only files)."""
         self.known_drops = known_drops
         self.orders_raw = orders_raw
         self.payments_raw = payments_raw
         self.waiver_table = waiver_table
-        self.as_of = as_of
+        self.as_of = as_of or datetime.now(timezone.utc)
         self.tolerance = tolerance
 
     @classmethod
@@ -57,7 +58,7 @@ class DropBatch:
         """A copy of this batch whose kept versions (and drop status) are already computed."""
         other = DropBatch(self.orders_raw, self.payments_raw, self.waiver_table, self.as_of,
                           self.tolerance, self.known_drops)
-        other.__dict__.update(kept_orders=kept_orders)
+        other.__dict__.update(kept_orders=kept_orders, shared_orders=kept_orders)
         if drop_status is not None:
             other.__dict__.update(drop_status=drop_status)
         return other
@@ -74,16 +75,27 @@ class DropBatch:
     def kept_orders(self) -> DataFrame:
         """Latest raw version of each order per drop (raw text columns).
 
-        Both the constraint check and staging consume it, and Spark does not
-        share the dedup shuffle between two consumers, so it is written once to the
-        shared folder. Each batch writes its own, so new input is always seen.
+        A plan, for results that read it once; it reads only the columns and rows they need.
         """
-        return checkpointed(staging.latest_order_versions(self.orders_raw))
+        return staging.latest_order_versions(self.orders_raw)
+
+    @cached_property
+    def shared_orders(self) -> DataFrame:
+        """``kept_orders``, written once as Parquet with the columns that staging needs.
+
+        Both the constraint check and staging consume it, and Spark does not share the
+        dedup shuffle between two consumers. Each batch writes its own, so new input is always seen.
+        """
+        spark = self.orders_raw.sparkSession
+        path = new_work_dir(spark, "kept-orders")
+        kept = self.kept_orders.drop("ingested_at")
+        kept.write.parquet(path)
+        return spark.read.schema(kept.schema).parquet(path)
 
     @cached_property
     def drop_status(self) -> DataFrame:
         """One row per drop with its fatal reason; tiny, written once for its many consumers."""
-        status = constraints.drop_status(self.orders_raw, self.payments_raw, self.kept_orders)
+        status = constraints.drop_status(self.orders_raw, self.payments_raw, self.shared_orders)
         if self.known_drops is not None:
             status = status.join(self.known_drops.select("data_dir"), "data_dir", "full")
         return checkpointed(status)
@@ -100,7 +112,7 @@ class DropBatch:
     @cached_property
     def orders(self) -> DataFrame:
         """Staged orders of processable drops, plus the raw amount text."""
-        return staging.type_orders(staging.without_drops(self.kept_orders, self.fatal))
+        return staging.type_orders(staging.without_drops(self.shared_orders, self.fatal))
 
     @cached_property
     def payments(self) -> DataFrame:

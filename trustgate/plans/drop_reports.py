@@ -12,21 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgate.operators import checks, constraints, profiling, reconcile, waivers
-from trustgate.plans.batch import DropBatch
+from trustgate.plans.batch import REPORT_AS_OF, DropBatch
 from trustgate.sources.tables import Tables
 
 SWEEP_TOLERANCES = ("0", "0.01", "0.05", "0.17")
 
 
 def batch(spark: SparkSession, tables_dir: str) -> DropBatch:
-    return DropBatch.from_tables(Tables(spark, tables_dir))
+    return DropBatch.from_tables(Tables(spark, tables_dir), as_of=REPORT_AS_OF)
 
 
 # -- raw layer profiles --------------------------------------------------------
 
 def drop_error_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drops that cannot be processed, with the first fatal defect and its line count."""
-    return batch(spark, tables_dir).fatal
+    b = batch(spark, tables_dir)
+    return constraints.drop_status(b.orders_raw, b.payments_raw, b.kept_orders).where("reason is not null")
 
 
 def timestamp_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

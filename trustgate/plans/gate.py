@@ -14,7 +14,12 @@ Layout below the warehouse folder:
 - ``audit/run_ledger``: append-only start and finish events. Start events are
   written before any work and finish events last, so a stopped job leaves
   its runs RUNNING and their evidence hidden from committed-run views.
-- ``quality/recon_exceptions/version=<n>``: versions of the waiver table.
+  A finish event also keeps a digest of the drop's lines, so that a later job can
+  leave out drops that did not change.
+- ``quality/recon_exceptions/version=<n>``: what each publisher contributed to the waiver table.
+
+Snapshots that a later committed run replaced are removed, if this process wrote them.
+``superseded_snapshots`` lists those left by earlier processes.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +38,10 @@ from pyspark.sql import types as T
 from trustgate.functions import rules as R
 from trustgate.operators import audit, constraints, waivers
 from trustgate.operators.staging import within_drops
-from trustgate.plans.batch import DEFAULT_AS_OF, DEFAULT_TOLERANCE, DropBatch
+from trustgate.plans.batch import DEFAULT_TOLERANCE, REPORT_AS_OF, DropBatch
 from trustgate.session import new_work_dir
-from trustgate.sources import landing
-from trustgate.sources.files import names_in
+from trustgate.sources import delivery, landing
+from trustgate.sources.files import names_in, remove
 from trustgate.sources.tables import RUN_LEDGER, SCHEMAS, Tables
 
 LEDGER = "audit/run_ledger"
@@ -46,6 +52,25 @@ CHECKS, METRICS, MISMATCHES = ("quality/test_results", "quality/recon_summary",
                                "quality/recon_row_mismatches")
 WAIVERS = "quality/recon_exceptions"
 
+# Columns of the snapshot tables; read back as declared, so that a drop named 007 stays text.
+_PARTITIONS = "data_dir string, job_id string"
+SNAPSHOT_SCHEMAS = {
+    RAW_ORDERS: "order_id string, customer_id string, order_ts timestamp, status string, amount string, "
+                "ingested_at timestamp",
+    RAW_PAYMENTS: "payment_id string, order_id string, paid_ts timestamp, status string, amount string, "
+                  "ingested_at timestamp",
+    ORDERS_CLEAN: "order_id string, customer_id string, order_ts timestamp, status string, "
+                  "amount decimal(18,6), amount_text string, order_ts_text string",
+    PAYMENTS_CLEAN: "payment_id string, order_id string, paid_ts timestamp, status string, "
+                    "amount decimal(18,6), amount_text string, paid_ts_text string",
+    MART: "day date, paid_amount decimal(28,6), paid_count bigint",
+}
+LEDGER_SCHEMA = T.StructType([*RUN_LEDGER.fields, T.StructField("input_digest", T.StringType())])
+WAIVER_SCHEMA = T.StructType([*SCHEMAS["recon_exceptions"].fields,
+                              T.StructField("requested_at", T.TimestampType()),
+                              T.StructField("published_by", T.StringType())])
+_written_jobs: set[str] = set()  # jobs whose snapshots this process wrote
+
 EVIDENCE_SCHEMAS = {CHECKS: SCHEMAS["check_history"], METRICS: SCHEMAS["metric_history"],
                     MISMATCHES: SCHEMAS["mismatch_history"]}
 
@@ -85,10 +110,10 @@ def _ledger_events(runs: DataFrame, event: str, at: dt.datetime, git_sha: str |
         rows = base.withColumn("status", F.lit("RUNNING"))
     else:
         rows = base.join(outcome, "data_dir")
-    for field in RUN_LEDGER.fields:
+    for field in LEDGER_SCHEMA.fields:
         if field.name not in rows.columns:
             rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LEDGER.fields])
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
 
 
 def _read(spark: SparkSession, warehouse: str, table: str, schema=None) -> DataFrame:
@@ -114,22 +139,63 @@ def _write_snapshot(df: DataFrame, warehouse: str, table: str, job_id: str,
     path = _path(warehouse, f"{table}/job_id={job_id}")
     df = (df.repartition("data_dir").sortWithinPartitions("data_dir", *sort) if sort
           else df.hint("rebalance", "data_dir"))
+    _written_jobs.add(job_id)
     df.write.mode("error").partitionBy("data_dir").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _newest_runs(ledger: DataFrame, *statuses: str) -> DataFrame:
+    """The run of each drop that finished last with one of ``statuses``: data_dir, run_id."""
+    return (ledger.where((F.col("event") == "finish") & F.col("status").isin(*statuses)).groupBy("data_dir")
+            .agg(F.max_by("run_id", F.struct("event_ts", "run_id")).alias("run_id")))
+
+
 def current_snapshot(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Rows of a snapshot table as the newest committed run of each drop left them."""
-    finished = _read(spark, warehouse, LEDGER, RUN_LEDGER).where(
-        (F.col("event") == "finish") & F.col("status").isin(*audit.COMMITTED))
-    newest = finished.groupBy("data_dir").agg(
-        F.max_by("run_id", F.struct("event_ts", "run_id")).alias("run_id"))
-    rows = _read(spark, warehouse, table).withColumn("run_id", _run_id(F.col("job_id").cast("string")))
-    return rows.join(newest.select("run_id"), "run_id", "left_semi").drop("run_id", "job_id")
+    newest = _newest_runs(_read(spark, warehouse, LEDGER, RUN_LEDGER), *audit.COMMITTED)
+    rows = _read(spark, warehouse, table, f"{SNAPSHOT_SCHEMAS[table]}, {_PARTITIONS}")
+    return (rows.withColumn("run_id", _run_id(F.col("job_id")))
+            .join(newest.select("run_id"), "run_id", "left_semi").drop("run_id", "job_id"))
+
+
+def superseded_snapshots(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Snapshot folders that no reader needs: (path, job_id).
+
+    Those are of finished runs that failed or that a later committed run of the same drop replaced.
+    """
+    found = []
+    for table in SNAPSHOT_SCHEMAS:
+        for job in names_in(spark, _path(warehouse, table)):
+            folder = _path(warehouse, f"{table}/{job}")
+            found += [(os.path.join(folder, name), job.removeprefix("job_id="), unquote(name.removeprefix("data_dir=")))
+                      for name in names_in(spark, folder) if name.startswith("data_dir=")]
+    ledger = _read(spark, warehouse, LEDGER, RUN_LEDGER)
+    finished = ledger.where("event = 'finish'").select("run_id").distinct()
+    newest = _newest_runs(ledger, *audit.COMMITTED).select("run_id")
+    return (spark.createDataFrame(found, "path string, job_id string, data_dir string")
+            .withColumn("run_id", _run_id(F.col("job_id")))
+            .join(finished, "run_id", "left_semi").join(newest, "run_id", "left_anti").select("path", "job_id"))
+
+
+def remove_superseded(spark: SparkSession, warehouse: str) -> None:
+    """Remove the superseded snapshots that this process wrote itself."""
+    if _written_jobs:
+        mine = F.col("job_id").isin(*_written_jobs)
+        for row in superseded_snapshots(spark, warehouse).where(mine).collect():
+            remove(spark, row.path)
+
+
+def latest_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The verdict of each drop's newest finished run, whichever job ran it."""
+    ledger = _read(spark, warehouse, LEDGER, LEDGER_SCHEMA)
+    newest = _newest_runs(ledger, *audit.COMMITTED, "ERROR").select("run_id")
+    return ledger.where("event = 'finish'").join(newest, "run_id", "left_semi").select(
+        *GATE_COLUMNS[:-1], F.col("error_message").alias("error_reason"), "run_id", "input_digest")
 
 
 def _append_evidence(df: DataFrame, warehouse: str, table: str, job_id: str):
-    (df.withColumn("job_id", F.lit(job_id)).write.mode("append")
+    # Rows are gathered by run, so that the number of files follows runs and data, not tasks.
+    (df.withColumn("job_id", F.lit(job_id)).hint("rebalance", "run_id").write.mode("append")
        .partitionBy("job_id", "run_id").parquet(_path(warehouse, table)))
 
 
@@ -145,10 +211,11 @@ class GateJob:
 
     def __init__(self, spark: SparkSession, warehouse: str, orders_raw: DataFrame,
                  payments_raw: DataFrame, waiver_table: DataFrame,
-                 as_of: dt.datetime = DEFAULT_AS_OF, tolerance: Decimal = DEFAULT_TOLERANCE,
+                 as_of: dt.datetime | None = None, tolerance: Decimal = DEFAULT_TOLERANCE,
                  git_sha: str | None = None, unreadable: DataFrame | None = None,
                  known_drops: DataFrame | None = None):
-        """``unreadable`` lists drops already known to be unprocessable
+        """``as_of`` is the instant at which waivers must be live, by default the start of the job.
+        ``unreadable`` lists drops already known to be unprocessable
         (data_dir, reason, bad_lines), such as files missing a required column;
         their reason takes precedence over the defects found in the lines.
         ``known_drops``, if given, lists all drops, also those without lines."""
@@ -160,6 +227,7 @@ class GateJob:
         self.git_sha = git_sha
         self.batch = DropBatch(orders_raw, payments_raw, waiver_table, as_of, tolerance,
                                known_drops)
+        self.digests: DataFrame | None = None
         self.work = _path(warehouse, f"_work/{self.job_id}")
 
     def _materialise(self, df: DataFrame, name: str) -> DataFrame:
@@ -193,9 +261,12 @@ class GateJob:
             self._finish(outcome)
             raise
         self._finish(outcome)
+        remove_superseded(self.spark, self.warehouse)
         return self.result()
 
     def _finish(self, outcome: DataFrame) -> None:
+        if self.digests is not None:
+            outcome = outcome.join(self.digests, "data_dir", "left")
         _ledger_events(self.runs, "finish", _now(), self.git_sha, outcome) \
             .write.mode("append").parquet(_path(self.warehouse, LEDGER))
 
@@ -312,14 +383,21 @@ class StoredHistory(Tables):
         return self.spark.createDataFrame([], SCHEMAS[name]) if found is None else found
 
 
-def newest_waivers(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    """The waiver version published last in a warehouse; None before the first."""
+def published_waivers(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """The waiver table that all publishers together made, with ``published_by``; None before the first."""
     root = _path(warehouse, WAIVERS)
-    for version in reversed(names_in(spark, root)):
-        path = os.path.join(root, version)
-        if "_SUCCESS" in names_in(spark, path):  # a version cut short has none
-            return spark.read.schema(SCHEMAS["recon_exceptions"]).parquet(path)
-    return None
+    # What a publisher writes shows all at once, by its _SUCCESS file.
+    versions = [path for name in names_in(spark, root)
+                if "_SUCCESS" in names_in(spark, path := os.path.join(root, name))]
+    if not versions:
+        return None
+    return waivers.merge_contributions(spark.read.schema(WAIVER_SCHEMA).parquet(*versions))
+
+
+def newest_waivers(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """The waiver table as published in a warehouse; None before the first time."""
+    published = published_waivers(spark, warehouse)
+    return None if published is None else published.drop("published_by")
 
 
 def run_gate(spark: SparkSession, warehouse: str, tables: Tables,
@@ -339,47 +417,74 @@ def run_gate(spark: SparkSession, warehouse: str, tables: Tables,
 
 def run_gate_from_landing(spark: SparkSession, warehouse: str, landing_root: str,
                           waiver_table: DataFrame, empty_field_is_null: bool = False,
-                          **kw) -> GateJob:
+                          only_changed: bool = False, **kw) -> GateJob:
     """Run the gate on the CSV drops or plain dataset folders below ``landing_root``.
 
-    Columns are bound by header name; a drop whose file with data lines lacks
-    a required column ends as ERROR ('missing_column') without staging.
+    Columns are bound by header name. A drop ends as ERROR without staging, while the others go on, if it
+    lacks one of its files ('missing_file'), has one that cannot be read or is not UTF-8
+    ('unreadable_file'), or lacks a required column in a file with data lines ('missing_column').
+
+    With ``only_changed``, drops whose lines are those of their last finished run (in any order) are
+    left out: they keep its verdict, even ERROR. Run all drops after a change of waivers or tolerance.
     """
+    names = landing.drop_names(spark, landing_root)
+    files, digests = [], {}
+
+    def look() -> None:
+        files.extend(delivery.landed_files(spark, landing_root))
+        digests.update(delivery.drop_digests(spark, landing_root, files))
+
+    if only_changed:
+        look()
+        if names_in(spark, _path(warehouse, LEDGER)):
+            known = {row.data_dir: row.input_digest for row in
+                     latest_verdicts(spark, warehouse).select("data_dir", "input_digest").collect()}
+            names = [n for n in names if digests.get(n) is None or digests[n] != known.get(n)]
     job = GateJob(spark, warehouse, None, None, waiver_table,
-                  known_drops=landing.landed_drops(spark, landing_root), **kw)
+                  known_drops=spark.createDataFrame([(n,) for n in names], "data_dir string"), **kw)
+    if not names and only_changed:
+        job.runs = spark.createDataFrame([], "data_dir string, run_id string")
+        return job
 
     def load(job: GateJob) -> None:
-        orders, payments, job.unreadable = landing.landed_tables(
-            spark, landing_root, empty_field_is_null)
+        if not files:
+            look()
+        chosen = set(names)
+        orders, payments, job.unreadable = delivery.read_delivery(
+            spark, landing_root, [f for f in files if f.data_dir in chosen], names, empty_field_is_null)
         job.batch.orders_raw, job.batch.payments_raw = orders, payments
+        job.digests = spark.createDataFrame([(n, digests.get(n)) for n in names],
+                                            "data_dir string, input_digest string")
     job.run(load)
     return job
 
 
 def publish_waivers(spark: SparkSession, warehouse: str, current: DataFrame,
                     requests: DataFrame) -> DataFrame:
-    """Merge requests into the waiver table and write it as a new version.
+    """Add waiver requests to a warehouse's waiver table; return the table that follows.
 
-    The merged table is validated first (one row per key, no NULL); an invalid
-    result raises and writes nothing.
+    ``current`` is the table in force before the first publication. Any number of publishers may do this
+    at the same time: each adds a version of its own, and readers merge all complete versions, in
+    which the latest request decides. The outcome of ``current`` and ``requests`` is validated
+    first (one row per key, no NULL); an invalid one raises and writes nothing.
     """
-    merged = waivers.upsert_waivers(current, requests)
-    problems = waivers.validate_waivers(merged)
+    problems = waivers.validate_waivers(waivers.upsert_waivers(current, requests))
     count = problems.count()
     if count:
         raise ValueError(f"{count} rows would break the waiver table's key or not-null rules, "
                          f"such as {problems.first()}")
-    version = _now().strftime("%Y%m%dT%H%M%S%f")
-    path = _path(warehouse, f"{WAIVERS}/version={version}")
-    merged.write.mode("error").parquet(path)
-    return spark.read.schema(SCHEMAS["recon_exceptions"]).parquet(path)
+    known = newest_waivers(spark, warehouse) is not None
+    version = f"{_now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    rows = waivers.contributions(None if known else current, requests)
+    rows.select(WAIVER_SCHEMA.names).write.mode("error").parquet(_path(warehouse, f"{WAIVERS}/version={version}"))
+    return newest_waivers(spark, warehouse)
 
 
 # -- queries -------------------------------------------------------------------
 
 def gate_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the gate once per drop and return one verdict row per drop."""
-    job = run_gate(spark, new_work_dir(spark, "gate"), Tables(spark, tables_dir))
+    job = run_gate(spark, new_work_dir(spark, "gate"), Tables(spark, tables_dir), as_of=REPORT_AS_OF)
     return job.result()
 
 
@@ -388,7 +493,7 @@ def gate_rerun_with_waivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     warehouse = new_work_dir(spark, "gate")
     new_waivers = publish_waivers(spark, warehouse, t.recon_exceptions, t.exception_requests)
-    return run_gate(spark, warehouse, t, waiver_table=new_waivers).result()
+    return run_gate(spark, warehouse, t, waiver_table=new_waivers, as_of=REPORT_AS_OF).result()
 
 
 def waiver_cycle_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,13 +503,26 @@ def waiver_cycle_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     warehouse = new_work_dir(spark, "waiver-cycle")
-    run_gate(spark, warehouse, t)
+    run_gate(spark, warehouse, t, as_of=REPORT_AS_OF)
     publish_waivers(spark, warehouse, t.recon_exceptions, t.exception_requests)
-    run_gate(spark, warehouse, t)
+    run_gate(spark, warehouse, t, as_of=REPORT_AS_OF)
     stored = StoredHistory(spark, warehouse)
     return audit.waiver_outcome(stored.mismatch_history, stored.run_ledger)
 
 
+def concurrent_waiver_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Let every analyst publish their own waiver requests at the same time; return the merged table."""
+    t = Tables(spark, tables_dir)
+    warehouse = new_work_dir(spark, "waivers")
+    requests = t.exception_requests
+    analysts = [row[0] for row in requests.select("requested_by").distinct().collect()]  # people, not data
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(lambda name: publish_waivers(
+            spark, warehouse, t.recon_exceptions, requests.where(F.col("requested_by").eqNullSafe(name))), analysts))
+    published = published_waivers(spark, warehouse)
+    return t.recon_exceptions.withColumn("published_by", F.lit(None).cast("string")) if published is None else published
+
+
 def staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the staging snapshots of processable drops; report counts or the fatal reason."""
     t = Tables(spark, tables_dir)
@@ -427,7 +545,7 @@ def staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the daily revenue mart of processable drops, ordered by day; return it."""
     wh = new_work_dir(spark, "mart")
-    b = DropBatch.from_tables(Tables(spark, tables_dir))
+    b = DropBatch.from_tables(Tables(spark, tables_dir), as_of=REPORT_AS_OF)
     mart = _write_snapshot(b.revenue_mart, wh, MART, uuid.uuid4().hex, ["day"])
     return mart.select("data_dir", "day", "paid_amount", "paid_count")
 
@@ -461,10 +579,10 @@ def _recorded(spark: SparkSession, tables_dir: str, name: str, table: str,
               rows_of, columns: list[str]) -> DataFrame:
     """Compute a per-drop result, append it to ``table`` stamped with one run id per
     drop and one run_ts, and return the rows as written (with their drop)."""
-    b = DropBatch.from_tables(Tables(spark, tables_dir))
+    b = DropBatch.from_tables(Tables(spark, tables_dir), as_of=REPORT_AS_OF)
     wh = new_work_dir(spark, name)
     job_id = uuid.uuid4().hex
-    runs = _run_ids(b.drops, job_id)
+    runs = _run_ids(b.drop_status, job_id)
     path = os.path.join(wh, "_work", "runs")
     runs.write.mode("overwrite").parquet(path)
     runs = spark.read.parquet(path)

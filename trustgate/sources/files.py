@@ -21,3 +21,9 @@ def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file; its name records that a step is complete."""
     jpath, fs = file_system(spark, path)
     fs.create(jpath, True).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself."""
+    jpath, fs = file_system(spark, path)
+    fs.delete(jpath, True)

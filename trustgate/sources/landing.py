@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,10 +71,19 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader(io.StringIO(line.lstrip("\ufeff").rstrip("\r"))))
 
 
-def headers(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
-    """Each file's column names. Files are opened side by side, as each one costs a round trip."""
+def headers(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str] | None]:
+    """Each file's column names, None where the file cannot be opened and read.
+
+    Files are opened side by side, as each one costs a round trip.
+    """
+    def names(path: str) -> list[str] | None:
+        try:
+            return read_header(spark, path)
+        except Py4JJavaError:
+            return None
+
     with ThreadPoolExecutor(32) as pool:
-        return dict(zip(files, pool.map(lambda f: read_header(spark, f), files), strict=True))
+        return dict(zip(files, pool.map(names, files), strict=True))
 
 
 def is_plain(spark: SparkSession, root: str) -> bool:
@@ -197,7 +207,7 @@ def missing_columns(spark: SparkSession, root: str,
         short = set()
         for f, h in (found[table] if found else headers(spark, list(drops))).items():
             for i, c in enumerate(cols):
-                if c not in h:
+                if c not in (h or []):
                     short.add(f)
                     rows.append((os.path.basename(f), drops[f], table, rank, i, f"{table}.{c}"))
         counted = data_lines(spark, root, table, sorted(short)).withColumn("tbl", F.lit(table))
@@ -249,28 +259,12 @@ def write_raw_layer(df: DataFrame, table: str, folder: str) -> None:
           .partitionBy("data_dir").parquet(folder))
 
 
-def landed_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Every drop with a landed file, header-only files included (one row per drop)."""
-    names = set()
-    for table in REQUIRED:
-        names.update(table_files(spark, root, table).values())
-    names.discard(None)
-    return spark.createDataFrame([(n,) for n in sorted(names)], "data_dir string")
+def drop_names(spark: SparkSession, root: str) -> list[str]:
+    """Every drop with a landed file, header-only files included; an empty folder is one drop."""
+    names = {name for table in REQUIRED for name in table_files(spark, root, table).values()}
+    return sorted(names - {None}) or [os.path.basename(_root_path(spark, root))]
 
 
-def landed_tables(spark: SparkSession, root: str, empty_field_is_null: bool = False
-                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(orders_raw, payments_raw, drops missing a required column) of a landing folder.
-
-    The first two have the raw tables' columns; drops listed in the third
-    cannot be processed and end as ERROR without staging.
-    """
-    found = {table: headers(spark, list(table_files(spark, root, table))) for table in REQUIRED}
-    orders = land(spark, root, "orders", empty_field_is_null, found["orders"]).select(
-        *ORDER_COLUMNS, "data_dir", "ingested_at")
-    payments = land(spark, root, "payments", empty_field_is_null, found["payments"]).select(
-        *PAYMENT_COLUMNS, "data_dir", "ingested_at")
-    missing = missing_columns(spark, root, found).where(~F.col("ok")).select(
-        "data_dir", F.lit("missing_column").alias("reason"),
-        F.size(F.split("missing_columns", ",")).cast("bigint").alias("bad_lines"))
-    return orders, payments, missing
+def landed_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Every drop with a landed file (one row per drop)."""
+    return spark.createDataFrame([(n,) for n in drop_names(spark, root)], "data_dir string")
