@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustgate.functions import rules as R
+from trustgate.operators.declared_checks import accepted, not_blank, run_checks, unique
 
 UNIQUE_ORDER_ID = "orders_clean_order_id_unique"
 ORDER_STATUS_ACCEPTED = "orders_status_accepted"
@@ -71,33 +72,21 @@ def blank_order_ref_check(payments: DataFrame, drops: DataFrame) -> DataFrame:
     return bad_row_check(payments, drops, PAYMENT_ORDER_NOT_BLANK, R.is_blank("order_id"))
 
 
+GATE_CHECKS = [
+    unique("orders", "order_id", name=UNIQUE_ORDER_ID),
+    accepted("orders", "status", R.ACCEPTED_ORDER_STATUS, name=ORDER_STATUS_ACCEPTED),
+    accepted("payments", "status", R.ACCEPTED_PAYMENT_STATUS, name=PAYMENT_STATUS_ACCEPTED),
+    not_blank("payments", "order_id", name=PAYMENT_ORDER_NOT_BLANK),
+]
+
+
 def quality_check_suite(orders: DataFrame, payments: DataFrame, drops: DataFrame) -> DataFrame:
     """All four checks for every drop: one aggregate pass per staged table.
 
     No check short-circuits another; each drop gets exactly four rows.
     """
-    o = orders.groupBy("data_dir").agg(
-        F.count(F.lit(1)).alias("total"), F.count_distinct("order_id").alias("distinct_ids"),
-        F.count_if(not_accepted("status", R.ACCEPTED_ORDER_STATUS)).alias("bad_order_status"))
-    p = payments.groupBy("data_dir").agg(
-        F.count_if(not_accepted("status", R.ACCEPTED_PAYMENT_STATUS)).alias("bad_payment_status"),
-        F.count_if(R.is_blank("order_id")).alias("blank_order_ref"))
-    cols = ["total", "distinct_ids", "bad_order_status", "bad_payment_status", "blank_order_ref"]
-    j = drops.join(o, "data_dir", "left").join(p, "data_dir", "left").select(
-        "data_dir", *[F.coalesce(c, _zero()).alias(c) for c in cols])
-
-    def bad_rows(name: str, c: str) -> Column:
-        return F.struct(F.lit(name).alias("test_name"), (F.col(c) == 0).alias("passed"),
-                        F.format_string("bad_rows=%d", c).alias("details"))
-
-    rows = F.array(
-        F.struct(F.lit(UNIQUE_ORDER_ID).alias("test_name"),
-                 (F.col("total") == F.col("distinct_ids")).alias("passed"),
-                 F.format_string("total=%d, distinct=%d", "total", "distinct_ids").alias("details")),
-        bad_rows(ORDER_STATUS_ACCEPTED, "bad_order_status"),
-        bad_rows(PAYMENT_STATUS_ACCEPTED, "bad_payment_status"),
-        bad_rows(PAYMENT_ORDER_NOT_BLANK, "blank_order_ref"))
-    return j.select("data_dir", F.inline(rows))
+    found = run_checks({"orders": orders, "payments": payments}, GATE_CHECKS, drops.select("data_dir"))
+    return found.select("data_dir", "test_name", "passed", "details")
 
 
 def tests_ok(suite: DataFrame, drops: DataFrame) -> DataFrame:

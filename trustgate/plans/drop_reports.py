@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustgate.operators import checks, constraints, profiling, reconcile, waivers
+from trustgate.operators import assignment, checks, constraints, profiling, reconcile, waivers
 from trustgate.plans.batch import REPORT_AS_OF, DropBatch
 from trustgate.sources.tables import Tables
 
@@ -145,6 +145,12 @@ def orphan_cause_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.orphan_causes(b.orphans, b.orders)
 
 
+def orphan_payment_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unpaid order that each orphan payment most likely settles."""
+    b = batch(spark, tables_dir)
+    return assignment.assign_payments(b.orphans, reconcile.unpaid_orders(b.orders, b.payments))
+
+
 def revenue_restatement_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each day's paid revenue was restated as later drops arrived."""
     return reconcile.revenue_restatements(batch(spark, tables_dir).stage_payments)

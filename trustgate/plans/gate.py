@@ -593,6 +593,18 @@ def _recorded(spark: SparkSession, tables_dir: str, name: str, table: str,
     return written.select("data_dir", *columns)
 
 
+def record_checks(found: DataFrame, warehouse: str) -> DataFrame:
+    """Append results of ``run_checks`` to a warehouse's check history as one run; return them."""
+    spark, job_id = found.sparkSession, uuid.uuid4().hex
+    path = _path(warehouse, f"_work/{job_id}/checks")
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path).drop("test_name")
+    name = F.concat_ws(" ", "check_type", "table_name", "column_names")
+    _append_evidence(found.select(F.lit(str(uuid.UUID(job_id))).alias("run_id"), name.alias("test_name"), "passed",
+                                  "details", _ts(_now()).alias("run_ts")), warehouse, CHECKS, job_id)
+    return found
+
+
 def recon_summary_recorded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily metric comparison, appended to the metric history with run id and run_ts."""
     return _recorded(spark, tables_dir, "recon-summary", METRICS, lambda b: b.summary,

@@ -1,4 +1,4 @@
-"""Listing and marking on any file system that Spark reads."""
+"""Listing and removing on any file system that Spark reads."""
 
 from __future__ import annotations
 
@@ -17,12 +17,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file; its name records that a step is complete."""
-    jpath, fs = file_system(spark, path)
-    fs.create(jpath, True).close()
-
-
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller made itself."""
     jpath, fs = file_system(spark, path)
