@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgate.operators import audit, models
-from trustgate.operators.staging import latest_per_key
 from trustgate.plans.drop_reports import batch
 from trustgate.sources.tables import Tables
-from trustgate.streaming.jobs import counted_payments, daily_revenue, first_delivery_order
+from trustgate.streaming.jobs import counted_payments, daily_revenue, first_delivery
 
 
 def paid_revenue_by_day(payments_raw: DataFrame) -> DataFrame:
     """Daily paid revenue across drops, each payment counted once (first delivery)."""
-    once = latest_per_key(counted_payments(payments_raw), ["payment_id"], first_delivery_order())
-    return daily_revenue(once)
+    once = counted_payments(payments_raw).groupBy("payment_id").agg(first_delivery().alias("line"))
+    return daily_revenue(once.select("line.*"))
 
 
 def daily_revenue_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
