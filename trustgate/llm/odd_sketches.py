@@ -169,10 +169,14 @@ def compare_group(labels: np.ndarray, minor: np.ndarray, sketches: np.ndarray,
     return found
 
 
-def spanning_forest(edges: DataFrame) -> DataFrame:
-    """Leave out edges (a, b) whose ends other edges of the same task connect already."""
+def local_stars(edges: DataFrame) -> DataFrame:
+    """Replace the edges (a, b) of every task by stars that connect the same nodes.
+
+    Each node is tied to the least one that the task's edges lead to. Nodes that many tasks share then mostly
+    give equal edges.
+    """
     def rows(batches):
-        parent, kept = {}, ([], [])
+        parent = {}
 
         def top(node: int) -> int:
             while parent.setdefault(node, node) != node:
@@ -182,25 +186,35 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                first, second = top(a), top(b)
-                if first != second:
-                    parent[first] = second
-                    kept[0].append(a)
-                    kept[1].append(b)
-        yield pa.RecordBatch.from_arrays([pa.array(k, pa.int64()) for k in kept], ["a", "b"])
+                first, second = sorted((top(a), top(b)))
+                parent[second] = first
+        ends = [(node, top(node)) for node in list(parent)]
+        ends = [(node, root) for node, root in ends if node != root]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([e[i] for e in ends], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return edges.select("a", "b").mapInArrow(rows, "a long, b long")
 
 
+def follow(pointers: DataFrame) -> DataFrame:
+    """Lead every ``a`` to the end of its chain of pointers (a, b), where each a has one and b < a."""
+    while True:
+        further = pointers.select(F.col("a").alias("b"), F.col("b").alias("further"))
+        moved = checkpointed(pointers.join(further, "b", "left").select(
+            "a", F.coalesce("further", "b").alias("b"), F.col("further").isNotNull().alias("moved")))
+        pointers = moved.select("a", "b")
+        if moved.where("moved").isEmpty():
+            return pointers
+
+
 def _links_within_groups(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare candidates that share a band but no label; return links between labels."""
     members = members.join(labels, "set_id")
     lows = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
         .where("low <> high").select("band", "low")
-    open_sets = checkpointed(members.join(lows, "band").select("set_id", "label", "low").distinct())
-    # A set shares each of its bands with others; one connection to a group is enough.
-    groups = connected_components(spanning_forest(open_sets.repartition("set_id").select(
-        F.col("label").alias("a"), F.col("low").alias("b"))))
+    open_sets = checkpointed(members.join(lows, "band").select("set_id", "label", "low")
+                             .repartition("set_id").distinct())
+    groups = connected_components(local_stars(open_sets.select(F.col("label").alias("a"), F.col("low").alias("b"))))
     placed = (open_sets.select("set_id", "label").distinct()
               .join(groups.select(F.col("node").alias("label"), F.col("component").alias("part")), "label")
               .join(sets.select("set_id", "size"), "set_id"))
@@ -261,9 +275,9 @@ def sketched_duplicates(documents: DataFrame) -> DataFrame:
                          F.col("shingles").alias("other"))
     links = _linked_pairs(stars.join(sets, "set_id").join(others, "hub").withColumnsRenamed(
         {"set_id": "a", "hub": "b"}))
-    joined = connected_components(links)
-    labels = checkpointed(wanted.join(joined, wanted.set_id == joined.node, "left").select(
-        "set_id", F.coalesce("component", "set_id").alias("label")))
+    joined = follow(checkpointed(links))
+    labels = checkpointed(wanted.join(joined, wanted.set_id == joined.a, "left").select(
+        "set_id", F.coalesce("b", "set_id").alias("label")))
 
     last = connected_components(_links_within_groups(members.select("set_id", "band"), labels, sets))
     labels = labels.join(last, labels.label == last.node, "left").select(
