@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     g = sub.add_parser("gate", help="run the gate once per landing drop")
     g.add_argument("--tables", required=True)
     g.add_argument("--landing", help="folder of CSV drops or of plain datasets")
+    g.add_argument("--only-changed", action="store_true",
+                   help="with --landing: leave out drops whose lines did not change since their last run")
     g.add_argument("--warehouse")
     g.add_argument("--as-of", help="instant at which waivers must be live (default: now)")
     g.add_argument("--tolerance", default="0")
@@ -76,7 +78,8 @@ def main(argv: list[str] | None = None) -> int:
     options = dict(as_of=as_of,
                    tolerance=Decimal(args.tolerance), git_sha=args.git_sha)
     if args.landing:
-        job = gate.run_gate_from_landing(spark, warehouse, args.landing, waivers, **options)
+        job = gate.run_gate_from_landing(spark, warehouse, args.landing, waivers,
+                                         only_changed=args.only_changed, **options)
     else:
         job = gate.run_gate(spark, warehouse, tables, waivers, **options)
     # One verdict row per drop: bounded by the number of drops, not by the data.
