@@ -1,6 +1,5 @@
 """Properties of staging and reconciliation that hold for any input."""
 
-import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
