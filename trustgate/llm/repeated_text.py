@@ -3,9 +3,10 @@
 The suffixes of all texts, cut to ``LENGTH`` bytes, are sorted bucket by bucket, as when a
 suffix array is built blockwise; all but the first of equal suffixes are repeats.
 Most suffixes never get that far: a difference cover picks places so that any two equal
-suffixes have a picked place at the same distance from their start. These few
-samples are ranked first, and only suffixes that begin shortly before a sample
-with an equal elsewhere can tie with another one and are sorted at all.
+suffixes have a picked place at the same distance from their start. More places are picked
+by what stands there, so equal suffixes have all of those in common. These few samples are
+ranked first. A suffix can tie with another only if it holds a sample of the cover that has
+an equal elsewhere and no sample picked by content that has none; the others aren't sorted.
 
 Suffixes and samples are compared by their hashes. A bucket holds those of a share of the hash
 range and about ``BUCKET_BYTES`` of text, and sorts them a part at a time, so memory is bounded.
@@ -25,11 +26,11 @@ from trustgate.session import checkpointed, ship_package
 
 LENGTH = 100
 # Every distance from 0 to PERIOD - 1 is a difference of two of these places, modulo PERIOD.
-COVER = (0, 1, 3, 7, 15, 31, 36, 54, 63)
-PERIOD = 73
+COVER = (0, 1, 3, 13, 32, 36, 43, 52)
+PERIOD = 57
 SAMPLE = LENGTH - PERIOD + 1  # bytes of a sample, all within any suffix that it is picked for
 # Bytes of each hash that are sent. A false tie of samples only costs time, one of suffixes counts.
-SAMPLE_HASH, SUFFIX_HASH = 4, 7
+SAMPLE_HASH, SUFFIX_HASH = 4, 8
 BUCKET_BYTES = 96 << 20  # text whose samples or suffixes meet in one bucket
 SORTED_PARTS = 16  # parts in which a bucket is sorted
 FLUSH = 500_000  # hashes that a task collects before it sends them
@@ -39,25 +40,49 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _samples(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the picked places of a text and the hashes of what stands there."""
-    rounds = np.arange(0, max(0, len(data) - SAMPLE + 1), PERIOD)
-    places = (rounds[:, None] + np.array(COVER)).ravel()
-    places = places[places <= len(data) - SAMPLE]
-    if len(data) < LENGTH:
-        places = places[:0]
-    return places, span_hashes(*prefix_hashes(data), places, places + SAMPLE)
+def _picked_by_content(data: np.ndarray) -> np.ndarray:
+    """Tell for each byte whether it and the three next pick it; about one in 16 is, never two in a row."""
+    wide = np.concatenate((data, np.zeros(3, np.uint8))).astype(np.uint32)
+    four = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24
+    picked = four * np.uint32(2654435761) >> 28 == 0
+    picked[1:] &= ~picked[:-1]
+    return picked
+
+
+def _samples(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the places of a text's samples, whether each is of the cover, and whether content picks it."""
+    size = len(data) - SAMPLE + 1 if len(data) >= LENGTH else 0
+    in_cover = np.zeros(-(-size // PERIOD) * PERIOD, bool)
+    in_cover.reshape(-1, PERIOD)[:, COVER] = True
+    in_cover, by_content = in_cover[:size], _picked_by_content(data)[:size]
+    places = np.flatnonzero(in_cover | by_content)
+    return places, in_cover[places], by_content[places]
+
+
+def _sample_hashes(data: np.ndarray) -> np.ndarray:
+    places = _samples(data)[0]
+    return span_hashes(*prefix_hashes(data), places, places + SAMPLE)
+
+
+def _held(places: np.ndarray, first: int, last: int, size: int) -> np.ndarray:
+    """Tell which of ``size`` starts have one of the places from ``first`` to ``last`` bytes after them."""
+    change = np.zeros(size + 2 * last + 2, np.int8)  # starts are moved by ``last``, so that none is negative
+    change[places] = 1  # places are distinct
+    change[places + (last - first + 1)] -= 1
+    return np.cumsum(change, dtype=np.int32)[last:last + size] > 0
 
 
 def _suffixes(data: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the places and hashes of a text's suffixes that may have an equal elsewhere."""
-    places, hashes = _samples(data)
-    places = places[np.isin(hashes & np.uint64((1 << 8 * SAMPLE_HASH) - 1), shared)]
-    change = np.zeros(len(data) + 2, np.int32)
-    np.add.at(change, np.maximum(places - PERIOD + 1, 0), 1)
-    np.add.at(change, places + 1, -1)
-    starts = np.flatnonzero(np.cumsum(change[:max(0, len(data) - LENGTH + 1)]) > 0)
-    return starts, span_hashes(*prefix_hashes(data), starts, starts + LENGTH)
+    places, in_cover, by_content = _samples(data)
+    sums = prefix_hashes(data)
+    hashes = span_hashes(*sums, places, places + SAMPLE)
+    known = np.isin(hashes & np.uint64((1 << 8 * SAMPLE_HASH) - 1), shared)
+    size = max(0, len(data) - LENGTH + 1)
+    # The byte before a place also decides whether its content picks it, so that must be held too.
+    starts = np.flatnonzero(_held(places[in_cover & known], 0, PERIOD - 1, size)
+                            & ~_held(places[by_content & ~known], 1, PERIOD - 1, size))
+    return starts, span_hashes(*sums, starts, starts + LENGTH)
 
 
 def _short(hashes: np.ndarray, width: int) -> bytes:
@@ -181,7 +206,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
             for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if text_id not in sent:  # copies within a task go once
                     sent.add(text_id)
-                    packer.add(0, text_id, _samples(_bytes(text.as_py()))[1])
+                    packer.add(0, text_id, _sample_hashes(_bytes(text.as_py())))
                     if packer.size > FLUSH:
                         yield packer.flush()
         if packer.size:
