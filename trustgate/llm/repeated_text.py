@@ -31,7 +31,7 @@ PERIOD = 57
 SAMPLE = LENGTH - PERIOD + 1  # bytes of a sample, all within any suffix that it is picked for
 # Bytes of each hash that are sent. A false tie of samples only costs time, one of suffixes counts.
 SAMPLE_HASH, SUFFIX_HASH = 4, 8
-BUCKET_BYTES = 96 << 20  # text whose samples or suffixes meet in one bucket
+BUCKET_BYTES = 64 << 20  # text whose samples or suffixes meet in one bucket
 SORTED_PARTS = 16  # parts in which a bucket is sorted
 FLUSH = 500_000  # hashes that a task collects before it sends them
 
@@ -262,7 +262,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     def sort_suffixes(table: pa.Table) -> pa.Table:
         """Sort a bucket's suffixes; mark all that have an equal one before them."""
         docs, texts, counts, hashes = _unpack(table)
-        hashes = _long(hashes, SUFFIX_HASH)
+        hashes = np.frombuffer(hashes, np.uint64)  # SUFFIX_HASH bytes each
         place = np.empty(len(docs), np.int64)
         place[np.lexsort((texts, docs))] = np.arange(len(docs))
         later = np.zeros(len(hashes), bool)
