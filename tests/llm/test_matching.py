@@ -50,7 +50,8 @@ def test_near_duplicates(spark, texts):
     assert near_duplicates.near_duplicate_groups(_frame(spark, texts).limit(0)).count() == 0
 
 
-def test_repeated_passages(spark, texts):
+def _without_repeats(texts):
+    """Remove repeated passages by looking up every 100-byte string, one after another."""
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -62,8 +63,32 @@ def test_repeated_passages(spark, texts):
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         spans = sum(g and (k == 0 or not gone[k - 1]) for k, g in enumerate(gone))
         expected[i] = (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_repeated_passages(spark, texts):
     found = repeated_text.repeated_text_report(_frame(spark, texts)).collect()
-    assert {r.doc_id: tuple(r)[1:] for r in found} == expected
+    assert {r.doc_id: tuple(r)[1:] for r in found} == _without_repeats(texts)
+
+
+def test_repeated_passages_in_odd_rows(spark):
+    draw = random.Random(5)
+    long = "".join(draw.choices("abcdé \n", k=200_000))
+    passage = long[70_000:70_101]
+    texts = ["x" * 3000, long + long[500:700], "ab" * 400 + passage, "y" * 99, "y" * 100, "x" * 100 + "é" * 80,
+             passage[:99] + "!" + passage[1:], long[-5000:] + passage]
+    rows = [(i, t, 1) for i, t in enumerate(texts)]
+    rows[-1] = (None, texts[-1], 1)                # a row without doc_id comes last
+    rows += [rows[1], rows[2], rows[-1]]           # repeated rows count as one document
+    expected = _without_repeats(texts)
+    expected[None] = expected.pop(len(texts) - 1)
+    for parts in (1, 4, 11):                       # repeated rows in one task and in several
+        documents = spark.createDataFrame(rows, SCHEMA).repartition(parts)
+        found = repeated_text.repeated_text_report(documents).collect()
+        assert len(found) == len(rows)
+        assert {tuple(row) for row in found} == {(i, *result) for i, result in expected.items()}
+    empty = repeated_text.repeated_text_report(spark.createDataFrame([], SCHEMA))
+    assert empty.collect() == []
 
 
 def test_cover_has_every_distance():

@@ -263,8 +263,15 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         """Sort a bucket's suffixes; mark all that have an equal one before them."""
         docs, texts, counts, hashes = _unpack(table)
         hashes = np.frombuffer(hashes, np.uint64)  # SUFFIX_HASH bytes each
+        order = np.lexsort((texts, docs))
+        again = np.zeros(len(docs), bool)  # a repeated row that another task has sent too
+        again[order[1:]] = (docs[order[1:]] == docs[order[:-1]]) & (texts[order[1:]] == texts[order[:-1]])
+        if again.any():
+            hashes = hashes[~np.repeat(again, counts)]
+            docs, texts, counts = docs[~again], texts[~again], counts[~again]
+            order = np.lexsort((texts, docs))
         place = np.empty(len(docs), np.int64)
-        place[np.lexsort((texts, docs))] = np.arange(len(docs))
+        place[order] = np.arange(len(docs))
         later = np.zeros(len(hashes), bool)
         for places, owner in _parts(hashes, counts):
             places = places[np.lexsort((place[owner], hashes[places]))]  # stable: by start within a document
@@ -309,7 +316,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """Return per document what is left once repeated passages are removed.
 
     A byte goes if a 100-byte string covers it that also starts earlier: in a document with
-    smaller doc_id, or earlier in its own. A null text is empty. Columns: doc_id,
+    smaller doc_id, or earlier in its own. A null text is empty. A document without doc_id comes
+    last, and rows that repeat both doc_id and text count as one. Columns: doc_id,
     n_bytes, n_removed, n_spans (unbroken removed runs), kept_sha256 and kept (the text left;
     characters cut in two are dropped).
     """
