@@ -5,8 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from helpers import GOOD_ORDERS, GOOD_PAYMENTS, batch
-from trustgate.operators import table_diff
+from helpers import GOOD_ORDERS, GOOD_PAYMENTS, batch, orders
+from trustgate.operators import profiling, staging, table_diff
 from trustgate.operators.checks import SUITE
 from trustgate.operators.declared_checks import accepted, known, not_blank, run_checks, unique
 from trustgate.operators.waivers import contributions, merge_contributions
@@ -117,3 +117,17 @@ def test_a_renewed_waiver_keeps_its_creation_time(spark):
     rows = merge_contributions(contributions(current, _requests(spark, [(9, "k", 20, "T1", "ann"), (1, "k", 9, "T2", "bob")])))
     row, = rows.collect()
     assert (row.ticket_id, row.created_ts.day, row.expires_at.day, row.published_by) == ("T1", 2, 20, "ann")
+
+
+def test_order_versions_need_one_distinct_count(spark):
+    """Lines are not multiplied to count versions, and a missing status differs from any text; made-up lines."""
+    rows = [("a", "c", "2026-01-01T00:00:00Z", "PAID", "1"), ("a", "c", "2026-01-01T01:00:00Z", None, "1"),
+            ("b", "c", "2026-01-01T00:00:00Z", None, "1"), ("b", "c", "2026-01-01T01:00:00Z", None, "1"),
+            ("d", "c", "2026-01-01T00:00:00Z", "paid", "1"), ("d", "c", "2026-01-01T01:00:00Z", "PAID", "1"),
+            ("e", "c", "2026-01-01T00:00:00Z", "PAID", "1"), ("e", "c", "2026-01-01T01:00:00Z", "CANCELLED", "1"),
+            ("f", "c", "2026-01-01T00:00:00Z", "PAID", "1")]
+    lines = orders(spark, rows)
+    found = profiling.order_versions(lines, staging.latest_order_versions(lines))
+    assert {r.order_id: (r.lines, r.versions, r.status_changed) for r in found.collect()} == {
+        "a": (2, 2, True), "b": (2, 2, False), "d": (2, 2, False), "e": (2, 2, True)}
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()

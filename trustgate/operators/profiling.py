@@ -154,13 +154,14 @@ def order_versions(orders_raw: DataFrame, kept_orders: DataFrame) -> DataFrame:
     per_key = (lines.groupBy("data_dir", "order_id")
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.count_distinct(F.struct(*ORDER_LINE)).alias("versions"),
-                    F.count_distinct(norm).alias("_statuses"),
-                    F.max(F.col("status").isNull().cast("int")).alias("_has_null"))
+                    F.min(norm).alias("_least"), F.max(norm).alias("_greatest"),
+                    F.max(F.col("status").isNull()).alias("_has_null"))
                .where(F.col("lines") >= 2))
     kept = kept_orders.select("data_dir", "order_id", norm.alias("kept_status"))
     return (per_key.join(kept, ["data_dir", "order_id"])
             .select("data_dir", "order_id", "lines", "versions", "kept_status",
-                    ((F.col("_statuses") + F.col("_has_null")) > 1).alias("status_changed")))
+                    (F.col("_least").isNotNull() & ((F.col("_least") != F.col("_greatest")) | F.col("_has_null")))
+                    .alias("status_changed")))
 
 
 def redelivered(payments_raw: DataFrame) -> DataFrame:
