@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from helpers import GOOD_ORDERS, GOOD_PAYMENTS, batch, orders
-from trustgate.operators import profiling, staging, table_diff
+from trustgate.operators import merge, profiling, staging, table_diff
 from trustgate.operators.checks import SUITE
 from trustgate.operators.declared_checks import accepted, known, not_blank, run_checks, unique
 from trustgate.operators.waivers import contributions, merge_contributions
@@ -131,3 +131,14 @@ def test_order_versions_need_one_distinct_count(spark):
     assert {r.order_id: (r.lines, r.versions, r.status_changed) for r in found.collect()} == {
         "a": (2, 2, True), "b": (2, 2, False), "d": (2, 2, False), "e": (2, 2, True)}
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compared_order_tables_are_computed_once(spark):
+    """The comparison reads stored rows, not the aggregates behind them; made-up orders."""
+    table = spark.range(50).selectExpr(
+        "cast(id as string) order_id", "'c' customer_id", "timestamp'2026-01-01' order_ts", "'PAID' status",
+        "cast(id as decimal(18,6)) amount", "'d' data_dir")
+    other = table.where("order_id <> '7'").groupBy(*table.columns).count().drop("count")
+    found = merge.compare_order_tables(table, other)
+    assert [(r.order_id, r.mismatch_type) for r in found.collect()] == [("7", "missing_in_stream")]
+    assert "Range" not in found._jdf.queryExecution().optimizedPlan().toString()
