@@ -58,3 +58,13 @@ def test_close_period(spark, tmp_path):
     (export / "payments.csv").unlink()
     with pytest.raises(ValueError, match="missing_file"):
         close_period(spark, str(tmp_path / "again"), str(export))
+
+
+def test_an_export_may_consist_of_part_files(spark, tmp_path):
+    export = tmp_path / "export"
+    for name, header, rows in (("orders", ORDER_COLUMNS, BROKEN_ORDERS), ("payments", PAYMENT_COLUMNS, BROKEN_PAYMENTS)):
+        frame = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in header))
+        frame.repartition(3).write.option("header", "true").csv(str(export / f"{name}.csv"))
+    found = {(r.metric_name, str(r.metric_date)): int(r.system_a_value)
+             for r in close_period(spark, str(tmp_path / "closed"), str(export)).collect()}
+    assert found["paid_count_daily", "2025-12-28"] == 2

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trustgate.functions import rules as R
 from trustgate.operators import reconcile, staging
+from trustgate.session import new_work_dir
 from trustgate.sources import delivery
 
 SET_ASIDE, MART = "set_aside", "fact_revenue_daily"
@@ -34,6 +35,7 @@ def latest_lines(lines: DataFrame, key: str, time: str) -> DataFrame:
 def close_period(spark: SparkSession, folder: str, export: str) -> DataFrame:
     """Reconcile the daily totals of an export, a folder with an orders.csv and a payments.csv.
 
+    Each of the two may be a folder of part files, as Spark writes large tables.
     Lines without their key are dropped. Lines with an unreadable time or a malformed amount are written as
     received to ``<folder>/set_aside/<table>``, each with its reason. Of the others the latest line per
     key counts. The period's daily revenue goes to ``<folder>/fact_revenue_daily`` even if metrics fail.
@@ -49,6 +51,10 @@ def close_period(spark: SparkSession, folder: str, export: str) -> DataFrame:
     for table, lines, key, time in (("orders", orders, "order_id", "order_ts"),
                                     ("payments", payments, "payment_id", "paid_ts")):
         lines = staging.drop_blank_keys(lines.drop("data_dir", "ingested_at"), key).withColumn("reason", unusable(time))
+        # Written once, so that the files are parsed once.
+        work = new_work_dir(spark, f"period-{table}")
+        lines.write.parquet(work)
+        lines = spark.read.schema(lines.schema).parquet(work)
         lines.where("reason is not null").write.parquet(os.path.join(folder, SET_ASIDE, table))
         usable[table] = latest_lines(lines.where("reason is null").drop("reason"), key, time).withColumn(
             "data_dir", F.lit("period"))

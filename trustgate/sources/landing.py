@@ -3,7 +3,8 @@
 A landing folder has one of two layouts. Large drops are kept by source table and
 partitioned by drop, ``<root>/<table>/data_dir=<drop>/*.csv``. Plain datasets are folders with
 an ``orders.csv`` and a ``payments.csv``: ``<root>/<dataset>/<table>.csv``, or the root itself
-if it holds the two files. Files of one table may list their
+if it holds the two files. Instead of a file, ``<table>.csv`` may be a folder of part files, as Spark
+writes it. Files of one table may list their
 columns in any order and carry extra columns. Each file's header is read from
 its first line only; files sharing a header are read together with an
 all-text schema in that header's order, then columns are picked by name.
@@ -34,6 +35,9 @@ PAYMENT_COLUMNS = ["payment_id", "order_id", "paid_ts", "status", "amount"]
 REQUIRED = {"orders": ORDER_COLUMNS, "payments": PAYMENT_COLUMNS}
 TIMESTAMP_COLUMN = {"orders": "order_ts", "payments": "paid_ts"}
 
+# The end of a plain dataset's path: its table's file, or a part of it.
+_TABLE_FILE = r"(^|/)({})\.csv(/part-[^/]*\.csv)?$"
+
 # A NULL marker no CSV field contains, so that an empty field reads as ''.
 _NO_NULL = "\u0000<null>\u0000"
 CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8",
@@ -103,8 +107,9 @@ def table_files(spark: SparkSession, root: str, table: str) -> dict[str, str | N
         found = {f: re.search(r"data_dir=([^/]+)/", f) for f in files}
         return {f: unquote(drop.group(1)) if drop else None for f, drop in found.items()}
     top = _root_path(spark, root)
-    files = [f for f in csv_files(spark, root) if f.endswith(f"/{table}.csv")]
-    return {f: f.partition(f"{top}/")[2].rpartition("/")[0] or os.path.basename(top) for f in files}
+    below = {f: f.partition(f"{top}/")[2] for f in csv_files(spark, root)}
+    ends = {f: re.search(_TABLE_FILE.format(table), path) for f, path in below.items()}
+    return {f: below[f][:end.start()] or os.path.basename(top) for f, end in ends.items() if end}
 
 
 def drop_column(spark: SparkSession, root: str) -> Column:
@@ -114,7 +119,7 @@ def drop_column(spark: SparkSession, root: str) -> Column:
     top = _root_path(spark, root)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     below = F.substring(path, F.locate(f"{top}/", path) + len(top) + 1, F.length(path))
-    dataset = F.regexp_replace(below, "/?[^/]*$", "")
+    dataset = F.regexp_replace(below, _TABLE_FILE.format("|".join(REQUIRED)), "")
     return F.when(dataset == "", F.lit(os.path.basename(top))).otherwise(dataset)
 
 
