@@ -109,3 +109,10 @@ def test_files_without_line_breaks_in_quotes_are_split(spark, tmp_path, size, pa
         assert payments.first().order_id == "O\n1"
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_landed_lines_are_parsed_once(spark, tmp_path):
+    _dataset(tmp_path / "sets", "good")
+    job = gate.run_gate_from_landing(spark, str(tmp_path / "wh"), str(tmp_path / "sets"), waivers(spark, []))
+    for lines in (job.batch.orders_raw, job.batch.payments_raw):
+        assert lines.count() and all(name.endswith(".parquet") for name in lines.inputFiles())

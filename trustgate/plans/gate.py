@@ -452,7 +452,10 @@ def run_gate_from_landing(spark: SparkSession, warehouse: str, landing_root: str
         chosen = set(names)
         orders, payments, job.unreadable = delivery.read_delivery(
             spark, landing_root, [f for f in files if f.data_dir in chosen], names, empty_field_is_null)
-        job.batch.orders_raw, job.batch.payments_raw = orders, payments
+        # Many steps read these lines: parse the files once.
+        job.batch.orders_raw, job.batch.payments_raw = _together(
+            lambda: job._materialise(orders, "landed_orders"),
+            lambda: job._materialise(payments, "landed_payments"))
         job.digests = spark.createDataFrame([(n, digests.get(n)) for n in names],
                                             "data_dir string, input_digest string")
     job.run(load)
