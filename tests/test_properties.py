@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import batch, orders
+from trustgate.functions.rules import parse_instant
 from trustgate.operators.ordering import global_position, top_n_per_group
 from trustgate.operators.staging import latest_order_versions
 
@@ -84,3 +85,13 @@ def test_global_position_spreads_identical_rows(spark):
     got = sorted((r.position, r.a) for r in out.collect())
     assert [p for p, _ in got] == list(range(1, 3003))
     assert got[0][1] == 0 and got[-1][1] == 2
+
+
+def test_instants_need_the_exact_shape_and_a_possible_time(spark):
+    good = {"2024-02-29T23:59:59.1234567+07:00": "2024-02-29 16:59:59.123456", "0001-01-01T00:00:00Z": "0001-01-01 00:00:00",
+            "2026-01-01T00:00:00-18:00": "2026-01-01 18:00:00"}
+    bad = ["2023-02-29T00:00:00Z", "2026-01-01T24:00:00Z", "2026-01-01T00:00:60Z", "2026-01-01T00:00:00+18:01", "",
+           "2026-01-01T00:00:00", "2026-01-01T00:00:00Z\n", " 2026-01-01T00:00:00Z", "2026-01-01", "2026-01-01 00:00:00Z"]
+    rows = spark.createDataFrame([(text,) for text in [*good, *bad]], "t string")
+    found = {r.t: r.at for r in rows.select("t", parse_instant("t").cast("string").alias("at")).collect()}
+    assert found == good | dict.fromkeys(bad)
