@@ -9,7 +9,7 @@ from helpers import GOOD_ORDERS, GOOD_PAYMENTS, batch, orders
 from trustgate.operators import merge, profiling, staging, table_diff
 from trustgate.operators.checks import SUITE
 from trustgate.operators.declared_checks import accepted, known, not_blank, run_checks, unique
-from trustgate.operators.waivers import contributions, merge_contributions
+from trustgate.operators.waivers import contributions, merge_contributions, validate_waivers
 from trustgate.plans import gate, table_checks
 from trustgate.sources.tables import EXCEPTION_REQUESTS, RECON_EXCEPTIONS
 
@@ -112,6 +112,28 @@ def test_interleaved_publishers_keep_all_requests(spark, tmp_path, monkeypatch):
     assert "published_by" not in gate.newest_waivers(spark, wh).columns
 
 
+def test_publishers_read_only_their_own_requests(spark, tmp_path, monkeypatch):
+    """However many analysts publish, the whole waiver table is read the same number of times."""
+    current = spark.createDataFrame([("m", "k0", _at(5), "T0", "r", _at(1))], RECON_EXCEPTIONS)
+    current.write.parquet(str(tmp_path / "recon_exceptions.parquet"))
+    _requests(spark, [(2, f"k{i}", 20, "T1", by) for i, by in enumerate(["ann", "", "bob", "cy"])]).write.parquet(
+        str(tmp_path / "exception_requests.parquet"))
+    reads, merged = [], gate.published_waivers
+    monkeypatch.setattr(gate, "published_waivers", lambda *args: reads.append(args) or merged(*args))
+    rows = gate.concurrent_waiver_publish(spark, str(tmp_path)).collect()
+    assert {(r.key, r.published_by, r.created_ts.day) for r in rows} == {
+        ("k0", "ann", 1), ("k1", "", 2), ("k2", "bob", 2), ("k3", "cy", 2)}
+    assert len(reads) == 3
+
+
+def test_invalid_waivers_are_reported_by_row(spark):
+    rows = [("m", "twice", _at(5), "T", "r", _at(1)), ("m", "twice", _at(5), None, None, _at(1)),
+            ("m", None, _at(5), "T", "r", _at(1)), ("m", "fine", _at(5), "T", "r", _at(1))]
+    found = validate_waivers(spark.createDataFrame(rows, RECON_EXCEPTIONS)).collect()
+    assert sorted((str(r.key), r.problem) for r in found) == [
+        ("None", "null_value"), ("twice", "duplicate_key"), ("twice", "null_value")]
+
+
 def test_a_renewed_waiver_keeps_its_creation_time(spark):
     current = spark.createDataFrame([("m", "k", _at(5), "T0", "r", _at(2))], RECON_EXCEPTIONS)
     rows = merge_contributions(contributions(current, _requests(spark, [(9, "k", 20, "T1", "ann"), (1, "k", 9, "T2", "bob")])))

@@ -471,16 +471,29 @@ def publish_waivers(spark: SparkSession, warehouse: str, current: DataFrame,
     which the latest request decides. The outcome of ``current`` and ``requests`` is validated
     first (one row per key, no NULL); an invalid one raises and writes nothing.
     """
-    problems = waivers.validate_waivers(waivers.upsert_waivers(current, requests))
+    _raise_if_invalid(waivers.upsert_waivers(current, requests))
+    known = newest_waivers(spark, warehouse) is not None
+    _add_waiver_version(warehouse, waivers.contributions(None if known else current, requests))
+    return newest_waivers(spark, warehouse)
+
+
+def publish_requests(warehouse: str, requests: DataFrame) -> None:
+    """``publish_waivers`` where a waiver table is already published: it reads nothing but the requests."""
+    _raise_if_invalid(waivers.merge_contributions(waivers.contributions(None, requests)).drop("published_by"))
+    _add_waiver_version(warehouse, waivers.contributions(None, requests))
+
+
+def _raise_if_invalid(outcome: DataFrame) -> None:
+    problems = waivers.validate_waivers(outcome)
     count = problems.count()
     if count:
         raise ValueError(f"{count} rows would break the waiver table's key or not-null rules, "
                          f"such as {problems.first()}")
-    known = newest_waivers(spark, warehouse) is not None
+
+
+def _add_waiver_version(warehouse: str, rows: DataFrame) -> None:
     version = f"{_now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-    rows = waivers.contributions(None if known else current, requests)
     rows.select(WAIVER_SCHEMA.names).write.mode("error").parquet(_path(warehouse, f"{WAIVERS}/version={version}"))
-    return newest_waivers(spark, warehouse)
 
 
 # -- queries -------------------------------------------------------------------
@@ -517,13 +530,23 @@ def concurrent_waiver_publish(spark: SparkSession, tables_dir: str) -> DataFrame
     """Let every analyst publish their own waiver requests at the same time; return the merged table."""
     t = Tables(spark, tables_dir)
     warehouse = new_work_dir(spark, "waivers")
-    requests = t.exception_requests
+    publish_waivers(spark, warehouse, t.recon_exceptions, t.exception_requests.limit(0))
+    # Files by analyst: each publisher reads only their own requests.
+    folder = _path(warehouse, "_work/requests")
+    analyst = F.md5(F.coalesce("requested_by", F.lit("")))
+    (t.exception_requests.withColumn("analyst", analyst).hint("rebalance", "analyst")
+     .write.partitionBy("analyst").parquet(folder))
+    schema = T.StructType([*SCHEMAS["exception_requests"].fields, T.StructField("analyst", T.StringType())])
+    requests = spark.read.schema(schema).parquet(folder)
+
+    def publish(name: str | None) -> None:
+        own = (F.col("analyst") == F.md5(F.lit(name or ""))) & F.col("requested_by").eqNullSafe(name)
+        publish_requests(warehouse, requests.where(own).drop("analyst"))
+
     analysts = [row[0] for row in requests.select("requested_by").distinct().collect()]  # people, not data
     with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(lambda name: publish_waivers(
-            spark, warehouse, t.recon_exceptions, requests.where(F.col("requested_by").eqNullSafe(name))), analysts))
-    published = published_waivers(spark, warehouse)
-    return t.recon_exceptions.withColumn("published_by", F.lit(None).cast("string")) if published is None else published
+        list(pool.map(publish, analysts))
+    return published_waivers(spark, warehouse)
 
 
 def staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
