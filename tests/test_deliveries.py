@@ -3,6 +3,7 @@
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import BROKEN_ORDERS, BROKEN_PAYMENTS, GOOD_ORDERS, GOOD_PAYMENTS, waivers
 from trustgate.plans import gate
@@ -116,3 +117,14 @@ def test_landed_lines_are_parsed_once(spark, tmp_path):
     job = gate.run_gate_from_landing(spark, str(tmp_path / "wh"), str(tmp_path / "sets"), waivers(spark, []))
     for lines in (job.batch.orders_raw, job.batch.payments_raw):
         assert lines.count() and all(name.endswith(".parquet") for name in lines.inputFiles())
+
+
+def test_digests_add_up_whole_numbers(spark, tmp_path):
+    """A file's hashes are summed without decimals and still give their exact sum."""
+    lines = [f"O{i},C,2026-01-01T00:00:00Z,PAID,1" for i in range(50)] + [" \t", "\x00", " \u0085"]
+    (tmp_path / "orders.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (_, _, _, records, count, total), = delivery._line_report(spark, [str(tmp_path / "orders.csv")]).values()
+    hashes = spark.createDataFrame([(line,) for line in lines], "line string").select(F.xxhash64("line")).collect()
+    assert (records, count, total) == (2, len(lines), sum(row[0] for row in hashes))
+    high, _ = delivery._hash_sums(F.col("id"))
+    assert dict(spark.range(3).agg(high.alias("high")).dtypes) == {"high": "bigint"}

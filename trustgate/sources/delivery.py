@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgate.sources import landing
@@ -54,13 +54,23 @@ def _line_report(spark: SparkSession, paths: Iterable[str]) -> dict[str, tuple]:
     # Within quotes, a line break leaves an odd number of quotes on the lines before and after it.
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
     lone_return = F.contains(line, F.lit("\r"))
-    only_blanks = (F.length(line) > 0) & (F.length(F.regexp_replace(line, r"[\x00-\x20]+", "")) == 0)
+    only_blanks = F.rlike(line, F.lit(r"^[\x00-\x20]+\z"))
     rows = text.groupBy("path").agg(
         F.max("size"), F.sum(F.octet_length("value") + 1), F.count_if(~F.is_valid_utf8("value")),
         F.count_if((quotes % 2 != 0) | lone_return | only_blanks), F.count("*"),
-        F.sum(F.xxhash64(line).cast("decimal(38,0)")))
+        *_hash_sums(line))
     # One row per file, as many as the listing has.
-    return {_key(unquote(row[0])): tuple(row)[1:] for row in rows.collect()}
+    return {_key(unquote(row[0])): (*row[1:6], _hash_sum(*row[6:])) for row in rows.collect()}
+
+
+def _hash_sums(*columns: Column | str) -> tuple[Column, Column]:
+    """The sum of row hashes in two halves, as whole numbers add up much faster than decimals."""
+    h = F.xxhash64(*columns)
+    return F.sum(F.shiftright(h, 32)), F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
+def _hash_sum(high: int, low: int) -> int:
+    return (high << 32) + low
 
 
 def landed_files(spark: SparkSession, root: str) -> list[LandedFile]:
@@ -121,9 +131,9 @@ def drop_digests(spark: SparkSession, root: str, files: list[LandedFile]) -> dic
         if records:
             rows = landing.read_by_header(spark, root, table, records, columns, empty_field_is_null=True)
             sums = rows.groupBy("data_dir").agg(
-                F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")))
-            for drop, count, total in sums.collect():
-                parts[drop].append(f"{table} records {count}:{total}")
+                F.count("*"), *_hash_sums(*columns))
+            for drop, count, *halves in sums.collect():
+                parts[drop].append(f"{table} records {count}:{_hash_sum(*halves)}")
     return {drop: None if drop in unknown else hashlib.md5("\n".join(sorted(found)).encode()).hexdigest()
             for drop, found in {**{d: [] for d in unknown}, **parts}.items()}
 
