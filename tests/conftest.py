@@ -11,7 +11,8 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="trustgate-tests-")
     session = build_session(
         "trustgate-tests", master="local[*]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints,
+              "spark.local.dir": tempfile.mkdtemp(prefix="trustgate-local-")})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(checkpoints)
     yield session

@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+import time
+from pathlib import Path
 
 import pytest
 
@@ -91,6 +93,24 @@ def test_repeated_passages_in_odd_rows(spark):
     assert empty.collect() == []
 
 
+def test_repeated_passages_free_the_disk_of_ranked_samples(spark):
+    def shuffled():
+        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+
+    text = "".join(random.Random(7).choices("abcdefgh ", k=300_000))  # its samples take some 200 kB
+    documents = spark.createDataFrame([(1, text, 1), (2, text[1000:], 1)], SCHEMA)
+    before = shuffled()
+    found = repeated_text.find_repeats(documents)  # has ranked the samples, but sorted no suffixes yet
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+    for _ in range(50):                            # files go in the background
+        left = [path.stat().st_size for path in shuffled() - before if path.exists()]
+        if sum(left) < 10_000:
+            break
+        time.sleep(0.2)
+    assert sum(left) < 10_000
+    assert found.count() == 2
+
+
 def test_cover_has_every_distance():
     cover, period = repeated_text.COVER, repeated_text.PERIOD
     assert {(a - b) % period for a in cover for b in cover} == set(range(period))
